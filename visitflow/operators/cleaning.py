@@ -169,3 +169,67 @@ def clean_sessions(
         ],
         organic_flag("utm_medium", mediums).alias("organic_traff"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same cleaning over tables ga_hits and ga_sessions,
+# used as test oracles. They fix the representative hit with the same order
+# as clean_hits: converting first, then lowest hit_number, then the columns.
+
+_NOT_NULL_HITS = " AND ".join(f"{c} IS NOT NULL" for c in HIT_VALUE_COLUMNS)
+_NOT_NULL_SESSIONS = " AND ".join(f"{c} IS NOT NULL" for c in SESSION_VALUE_COLUMNS)
+_ORGANIC_LIST = ", ".join(f"'{m}'" for m in ORGANIC_MEDIUMS)
+_CONVERSION_RE = "|".join(CONVERSION_ACTIONS)
+
+CLEAN_HITS_SQL = f"""
+WITH h AS (
+  SELECT session_id, CAST(hit_date AS DATE) AS hit_date,
+         CASE WHEN isnan(hit_time) THEN NULL ELSE hit_time END AS hit_time,
+         hit_number, hit_page_path, event_category, event_action
+  FROM ga_hits),
+m AS (
+  SELECT event_category, median(hit_time) AS med FROM h
+  WHERE event_category IS NOT NULL AND hit_time IS NOT NULL GROUP BY event_category),
+f AS (
+  SELECT h.session_id, h.hit_date, coalesce(h.hit_time, m.med) AS hit_time, h.hit_number,
+         h.hit_page_path, h.event_category, h.event_action
+  FROM h LEFT JOIN m ON h.event_category = m.event_category),
+c AS (
+  SELECT *, CASE WHEN regexp_matches(event_action, '{_CONVERSION_RE}') THEN 1 ELSE 0 END AS target
+  FROM f WHERE {_NOT_NULL_HITS}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY target DESC, hit_number, hit_date,
+           hit_time, hit_page_path, event_category, event_action) AS rn
+  FROM c)
+SELECT session_id, hit_date, hit_time, hit_number, hit_page_path, event_category, event_action,
+       target::INTEGER AS target
+FROM r WHERE rn = 1
+"""
+
+DEVICE_OS_LOOKUP_SQL = f"""
+SELECT device_category, device_brand, arg_min(device_os, row_no) AS device_os_y,
+       count(*)::BIGINT AS n_valid_rows
+FROM ga_sessions
+WHERE device_category IS NOT NULL AND device_brand IS NOT NULL AND device_os IS NOT NULL
+  AND device_os <> '{OS_NOT_SET}'
+GROUP BY device_category, device_brand
+"""
+
+CLEAN_SESSIONS_SQL = f"""
+WITH lk AS ({DEVICE_OS_LOOKUP_SQL}),
+j AS (
+  SELECT s.*, lk.device_os_y FROM ga_sessions s
+  JOIN lk ON s.device_category = lk.device_category AND s.device_brand = lk.device_brand),
+c AS (SELECT * FROM j WHERE {_NOT_NULL_SESSIONS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY row_no) AS rn FROM c)
+SELECT session_id, client_id, CAST(visit_date AS DATE) AS visit_date, visit_time, visit_number,
+       utm_source, utm_medium, utm_campaign, utm_adcontent, device_category, device_brand,
+       device_screen_resolution, device_browser, geo_country, geo_city, device_os_y,
+       (CASE WHEN utm_medium IN ({_ORGANIC_LIST}) THEN 1 ELSE 0 END)::INTEGER AS organic_traff
+FROM r WHERE rn = 1
+"""
+
+CURATED_FROM_HISTORY_SQL = f"""
+WITH ch AS ({CLEAN_HITS_SQL}), cs AS ({CLEAN_SESSIONS_SQL})
+SELECT cs.* FROM cs WHERE EXISTS (SELECT 1 FROM ch WHERE ch.session_id = cs.session_id)
+"""

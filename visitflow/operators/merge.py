@@ -211,3 +211,16 @@ def sessions_with_hit(sessions: DataFrame, stored_hits: DataFrame, batch_hits: D
     return marked.where(F.coalesce(F.col("_stored"), F.lit(False)) | F.coalesce(when_ok, F.lit(False))).select(
         *sessions.columns
     )
+
+
+# DuckDB statement of key_violations over ga_sessions and ga_hits (test oracle).
+KEY_VIOLATIONS_SQL = """
+WITH k AS (SELECT session_id, count(*)::BIGINT AS n_rows FROM ga_sessions GROUP BY session_id)
+SELECT session_id, 'null_key' AS violation, n_rows FROM k WHERE session_id IS NULL
+UNION ALL
+SELECT session_id, 'duplicate_key' AS violation, n_rows FROM k WHERE session_id IS NOT NULL AND n_rows > 1
+UNION ALL
+SELECT session_id, 'orphan' AS violation, n_rows FROM k
+WHERE session_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ga_hits h WHERE h.session_id = k.session_id)
+"""

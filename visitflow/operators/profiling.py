@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.functions.numeric import round_half_even
-from visitflow.schemas import ROW_ORDER
+from visitflow.schemas import RAW_HITS, RAW_SESSIONS, ROW_ORDER
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -136,14 +136,6 @@ def value_counts(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Da
 
 
 # DuckDB statements of the same profiles over ga_hits and ga_sessions.
-def _profile_sql(template: str, tables: dict[str, list[tuple[str, str]]]) -> str:
-    parts = []
-    for t, cols in tables.items():
-        for name, kind in cols:
-            parts.append(template.format(t=t, c=name, kind=kind))
-    return "\nUNION ALL\n".join(parts)
-
-
 def _missing_sql(c: str, kind: str) -> str:
     return f"({c} IS NULL OR isnan({c}))" if kind == "double" else f"{c} IS NULL"
 
@@ -193,3 +185,21 @@ def value_counts_sql(table: str = "ga_sessions", columns: Sequence[str] = CATEGO
         "(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value))::INTEGER AS rank FROM ("
         + " UNION ALL ".join(parts) + ")"
     )
+
+
+def _profile_columns(schema: T.StructType) -> list[tuple[str, str]]:
+    return [
+        (f.name, "double" if isinstance(f.dataType, _FLOATING) else "other")
+        for f in schema.fields if f.name != ROW_ORDER
+    ]
+
+
+def _raw_profile_tables() -> dict[str, list[tuple[str, str]]]:
+    return {"ga_hits": _profile_columns(RAW_HITS), "ga_sessions": _profile_columns(RAW_SESSIONS)}
+
+
+# DuckDB statements of the raw-export profiles (test oracles).
+NULL_COUNTS_SQL = null_counts_sql(_raw_profile_tables())
+NULL_PERCENT_SQL = null_percent_sql(_raw_profile_tables())
+COLUMN_CARDINALITY_SQL = column_cardinality_sql(_raw_profile_tables())
+CATEGORY_VALUE_COUNTS_SQL = value_counts_sql()

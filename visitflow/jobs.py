@@ -337,9 +337,7 @@ def stream_raw_append_job(spark, data_dir):
     """Raw hits after streaming every hit drop file's records in exactly once."""
     wh = new_warehouse(spark, "stream-raw")
     sink, checkpoint = f"{wh.root}/raw_hits_stream", f"{wh.root}/_checkpoints/raw_hits"
-    files, _ = drop_streams.read_stream_of_tables(
-        spark, table_path(data_dir, "hit_drops"), table_path(data_dir, "session_drops")
-    )
+    files = drop_streams.read_drop_stream(spark, data_dir, "hit_drops.parquet")
     q = drop_streams.stream_raw_append(files, sink, checkpoint)
     q.awaitTermination()
     return raw_hits(spark, data_dir).unionByName(spark.read.parquet(sink))
@@ -348,9 +346,8 @@ def stream_raw_append_job(spark, data_dir):
 def stream_incremental_upsert_job(spark, data_dir):
     """Curated sessions after streaming all drop files in, day by day."""
     wh = stored_warehouse(spark, data_dir)
-    hits, sessions = drop_streams.read_stream_of_tables(
-        spark, table_path(data_dir, "hit_drops"), table_path(data_dir, "session_drops")
-    )
+    hits = drop_streams.read_drop_stream(spark, data_dir, "hit_drops.parquet")
+    sessions = drop_streams.read_drop_stream(spark, data_dir, "session_drops.parquet")
     q = drop_streams.stream_curated_merge(hits, sessions, wh, f"{wh.root}/_checkpoints/curated")
     q.awaitTermination()
     return wh.read(loads.SESSIONS)

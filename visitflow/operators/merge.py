@@ -161,11 +161,14 @@ def fold_upsert(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str
         F.min(row).alias("_first"),
         F.min(F.when(F.col(flag) == 1, row)).alias("_conv"),
     )
-    first, conv = F.col("_first"), F.col("_conv")
-
     def unpack(c: Column) -> list[Column]:
         return [c.getField(x).alias(x) for x in cols]
 
+    def strip(c: Column) -> Column:
+        return F.when(c.isNotNull(), F.struct(*unpack(c)))
+
+    first, conv = strip(F.col("_first")), strip(F.col("_conv"))
+
     inserted_row = F.when(_fold_rule(first, conv, flag), conv).otherwise(first)
     if is_small(summary, broadcast_rows):
         small = F.broadcast(summary)

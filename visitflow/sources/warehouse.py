@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,30 +35,46 @@ CATALOG_SCHEMA = T.StructType([
 ])
 
 
+class CatalogEntry(NamedTuple):
+    name: str
+    kind: str
+    version: int
+    segment: str
+    path: str
+    published_at: dt.datetime
+
+
 class Warehouse:
     """Curated and raw tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     # -- catalog ------------------------------------------------------------
     @property
     def catalog_path(self) -> str:
         return f"{self.root}/_catalog"
 
-    def entries(self) -> list:
-        """Published catalog rows (small metadata), oldest first."""
-        try:
-            cat = self.spark.read.schema(CATALOG_SCHEMA).json(self.catalog_path)
-            return cat.orderBy("published_at", "version").collect()
-        except AnalysisException:
-            return []
+    def entries(self, refresh: bool = False) -> list:
+        """Published catalog rows (small metadata), oldest first. Read once
+        and then kept up to date by this object's own publishes; pass
+        ``refresh`` to see publishes made elsewhere."""
+        if self._entries is None or refresh:
+            try:
+                cat = self.spark.read.schema(CATALOG_SCHEMA).json(self.catalog_path)
+                self._entries = [tuple(r) for r in cat.orderBy("published_at", "version").collect()]
+            except AnalysisException:
+                self._entries = []
+        return [CatalogEntry(*e) for e in self._entries]
 
     def _publish_entries(self, rows: list[tuple]) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         data = [(n, k, int(v), s, p, now) for n, k, v, s, p in rows]
         self.spark.createDataFrame(data, CATALOG_SCHEMA).coalesce(1).write.mode("append").json(self.catalog_path)
+        self.entries()
+        self._entries.extend(data)
 
     def _fresh(self, name: str, tag: str) -> str:
         return f"{self.root}/{name}/{tag}-{uuid.uuid4().hex[:12]}"

@@ -58,7 +58,9 @@ def _merge_batch(wh: Warehouse):
         start = day_version(first)
         versions = sorted(v for v in wh.versions(HITS) if v < start)
         base = versions[-1]
-        log = wh.read_raw(DROP_LOG).where(F.to_date("arrived_at") > F.lit(_version_day(base)))
+        log = wh.read_raw(DROP_LOG)
+        if base != 0:
+            log = log.where(F.to_date("arrived_at") > F.lit(_version_day(base)))
         last = log.agg(F.max(F.to_date("arrived_at")).alias("d")).first().d
         hits = log.where(F.col("kind") == "hits")
         sessions = log.where(F.col("kind") == "sessions")
@@ -77,10 +79,7 @@ def _merge_batch(wh: Warehouse):
 
 
 def _version_day(version: int) -> dt.date:
-    """Last day merged into the tables at ``version`` (version 0 is the
-    starting tables, before any day)."""
-    if version == 0:
-        return dt.date(1, 1, 1)
+    """Last arrival day merged into the tables at a day version."""
     return dt.datetime.strptime(str(version), "%Y%m%d").date()
 
 
@@ -97,14 +96,11 @@ def stream_curated_merge(hit_files: DataFrame, session_files: DataFrame, wh: War
     return writer.start()
 
 
-def read_stream_of_tables(spark: SparkSession, hit_path: str, session_path: str,
-                          max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Streaming frames over Parquet tables of drop files (one row per file)."""
-
-    def one(path: str) -> DataFrame:
-        r = spark.readStream.schema(DROP_FILES)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r.parquet(path)
-
-    return one(hit_path), one(session_path)
+def read_drop_stream(spark: SparkSession, folder: str, file_glob: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming frame of drop files stored as Parquet rows (one row per
+    drop file) in the files of ``folder`` whose names match ``file_glob``."""
+    r = spark.readStream.schema(DROP_FILES).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(folder)

@@ -332,6 +332,22 @@ def campaign_report_from_raw_job(spark, data_dir):
     return reports.campaign_report(reports.analysis_frame(hits, sessions))
 
 
+def conversion_propensity_job(spark, data_dir):
+    """Per curated session: modelled probability of converting."""
+    from visitflow.operators.propensity import conversion_propensity
+
+    return conversion_propensity(analysis_frame_job(spark, data_dir))
+
+
+def directory_load_job(spark, data_dir):
+    """Load the project's tables of a folder into a fresh warehouse, keyed
+    tables through the key check; one row per loaded table."""
+    from visitflow.sources.directory import directory_load
+
+    wh = new_warehouse(spark)
+    return directory_load(spark, data_dir, wh, ["ga_*.parquet", "curated_*.parquet"])
+
+
 # -- streams -----------------------------------------------------------------
 def stream_raw_append_job(spark, data_dir):
     """Raw hits after streaming every hit drop file's records in exactly once."""

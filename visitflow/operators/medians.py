@@ -73,8 +73,8 @@ def exact_group_median(df: DataFrame, group: str, value: str, within: Sequence[s
     ranked = local.join(offsets.drop("tot"), ["slice", "g"])
     hi = F.col("off") + F.col("cum")
     lo = hi - F.col("c") + 1
-    k1 = F.floor((F.col("n") + 1) / 2)
-    k2 = F.floor(F.col("n") / 2) + 1
+    k1 = F.expr("(n + 1) div 2")
+    k2 = F.expr("n div 2 + 1")
     in_k1 = (k1 >= lo) & (k1 <= hi)
     in_k2 = (k2 >= lo) & (k2 <= hi)
     middle = ranked.where(in_k1 | in_k2).groupBy("g").agg(

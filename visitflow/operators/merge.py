@@ -44,17 +44,25 @@ def _replaces(stored_flag: Column, batch_flag: Column) -> Column:
     return stored_flag.isNotNull() & (stored_flag != batch_flag) & (batch_flag == 1)
 
 
+def _small(df: DataFrame, broadcast_rows: int, known_rows: int | None) -> bool:
+    """Size check, skipped when an upper bound on the row count is known."""
+    if known_rows is not None:
+        return known_rows <= broadcast_rows
+    return is_small(df, broadcast_rows)
+
+
 def upsert_with_actions(stored: DataFrame, batch: DataFrame, flag: str, key: str = KEY,
-                        broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                        broadcast_rows: int = MAX_BROADCAST_ROWS, batch_rows: int | None = None) -> DataFrame:
     """The merged table with an ``_action`` column per row: 'kept' (stored, not
     in the batch), 'inserted', 'updated' (replaced by the batch row) or
     'unchanged' (in both, stored row kept).
 
-    Batch keys must be unique. Columns follow the stored table.
+    Batch keys must be unique. Columns follow the stored table. ``batch_rows``
+    is the batch's row count when already known (saves measuring it).
     """
     cols = stored.columns
     b = batch.select(*cols)
-    if is_small(b, broadcast_rows):
+    if _small(b, broadcast_rows, batch_rows):
         return _upsert_small_batch(stored, b, flag, key, cols)
     return _upsert_full_join(stored, b, flag, key, cols)
 
@@ -143,7 +151,7 @@ def _fold_rule(state: Column, conv: Column, flag: str) -> Column:
 
 
 def fold_upsert(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str, key: str = KEY,
-                broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                broadcast_rows: int = MAX_BROADCAST_ROWS, batch_rows: int | None = None) -> DataFrame:
     """Apply several ordered batches of the flag upsert at once.
 
     ``batches`` holds cleaned rows, one per (``batch_col``, key), where
@@ -170,7 +178,7 @@ def fold_upsert(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str
     first, conv = strip(F.col("_first")), strip(F.col("_conv"))
 
     inserted_row = F.when(_fold_rule(first, conv, flag), conv).otherwise(first)
-    if is_small(summary, broadcast_rows):
+    if _small(summary, broadcast_rows, batch_rows):
         small = F.broadcast(summary)
         untouched = stored.join(small.select(key), on=key, how="left_anti").select(*cols)
         matched = stored.select(key, F.struct(*cols).alias("_s")).join(small, on=key, how="inner")
@@ -192,7 +200,7 @@ def fold_upsert(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str
 
 def sessions_with_hit(sessions: DataFrame, stored_hits: DataFrame, batch_hits: DataFrame,
                       batch_col: str | None = None, key: str = KEY,
-                      broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int = MAX_BROADCAST_ROWS, session_rows: int | None = None) -> DataFrame:
     """Keep batch session rows whose key has a curated hit: a stored one, or
     one in the hit batch (with ``batch_col``, in the same or an earlier batch).
 
@@ -201,7 +209,7 @@ def sessions_with_hit(sessions: DataFrame, stored_hits: DataFrame, batch_hits: D
     scanned, never shuffled, for a daily batch.
     """
     wanted = sessions.select(key).distinct()
-    if is_small(wanted, broadcast_rows):
+    if _small(wanted, broadcast_rows, session_rows):
         wanted = F.broadcast(wanted)
     stored = stored_hits.select(key).join(wanted, on=key, how="left_semi").withColumn("_stored", F.lit(True))
     if batch_col is None:

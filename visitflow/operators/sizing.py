@@ -1,35 +1,61 @@
-"""Size checks that decide between a broadcast and a shuffle join."""
+"""Materializing derived tables, and size checks that decide between a
+broadcast and a shuffle join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from visitflow.session import shared_folder
+
 # Largest lookup, in rows, that is broadcast to every task. Lookups here are
 # a few short columns, so this stays in the tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived table to the session's checkpoint folder and read it
-    back, cutting its lineage so that later actions do not recompute it."""
-    return df.checkpoint(eager=True)
+class Materialized:
+    """A table written to the shared folder and read back, with its row count
+    measured while it was written."""
 
+    def __init__(self, df: DataFrame, rows: int):
+        self.df = df
+        self.rows = rows
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = True) -> DataFrame:
-    """Mark a derived lookup for broadcast only when its measured row count is
-    within ``max_rows``; otherwise return it for an ordinary shuffle join,
-    which adaptive execution can still re-plan (and split if skewed).
 
-    With ``persist`` the lookup is materialized first, so measuring it does
-    not cost a second pass over its input; pass ``False`` when its input is
-    already materialized and cheap to read again.
-    """
-    done = materialize(df) if persist else df
-    return F.broadcast(done) if is_small(done, max_rows) else done
+def materialize_counted(df: DataFrame) -> Materialized:
+    """Write ``df`` as Parquet under the session's shared checkpoint folder
+    and read it back, counting its rows in the same job. Cuts the lineage so
+    later steps neither recompute it nor depend on lost executors."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return Materialized(spark.read.parquet(path), int(obs.get["rows"]))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived table to the shared folder and read it back."""
+    return materialize_counted(df).df
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when the frame has at most ``max_rows`` rows; stops counting
     early by looking at one row past the bound."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = True) -> DataFrame:
+    """Mark a derived lookup for broadcast only when its measured row count is
+    within ``max_rows``; otherwise return it for an ordinary shuffle join,
+    which adaptive execution can still re-plan (and split if skewed).
+
+    With ``persist`` the lookup is materialized first and counted while it is
+    written, so measuring it costs no extra pass; pass ``False`` when its
+    input is already materialized and cheap to read again.
+    """
+    if persist:
+        m = materialize_counted(df)
+        return F.broadcast(m.df) if m.rows <= max_rows else m.df
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -22,7 +22,7 @@ from visitflow.operators.merge import (
     sessions_with_hit,
     upsert_with_actions,
 )
-from visitflow.operators.sizing import materialize
+from visitflow.operators.sizing import materialize_counted
 from visitflow.schemas import (
     CURATED_HITS,
     CURATED_SESSIONS,
@@ -53,19 +53,21 @@ class KeyViolation(ValueError):
 
 def check_curated_keys(tables: dict[str, DataFrame]) -> None:
     """Raise when a curated key is null or repeated, or a session has no hit.
-    Runs on the written tables, before they are published."""
+    Runs on the written tables, before they are published, as one job."""
     hits, sessions = tables[HITS], tables[SESSIONS]
-    for name, df in ((HITS, hits), (SESSIONS, sessions)):
-        stats = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(KEY).alias("d"),
-            F.count_if(F.col(KEY).isNull()).alias("nulls"),
-        ).first()
-        if stats.nulls or stats.n != stats.d:
-            raise KeyViolation(f"{name}: {stats.nulls} null and {stats.n - stats.d} repeated keys")
-    orphans = sessions.join(hits.select(KEY), on=KEY, how="left_anti").limit(1).count()
-    if orphans:
-        raise KeyViolation(f"{SESSIONS}: sessions without a curated hit")
+
+    def bad_keys(df: DataFrame, name: str) -> DataFrame:
+        per_key = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+        return per_key.where(F.col(KEY).isNull() | (F.col("n") > 1)).select(
+            F.lit(f"{name}: null or repeated key").alias("problem")
+        )
+
+    orphans = sessions.join(hits.select(KEY), on=KEY, how="left_anti").select(
+        F.lit(f"{SESSIONS}: session without a curated hit").alias("problem")
+    )
+    found = bad_keys(hits, HITS).unionByName(bad_keys(sessions, SESSIONS)).unionByName(orphans).limit(1).collect()
+    if found:
+        raise KeyViolation(found[0].problem)
 
 
 def empty_curated(spark: SparkSession) -> dict[str, DataFrame]:
@@ -136,21 +138,23 @@ def prepare_increment(wh: Warehouse, hit_files: DataFrame, session_files: DataFr
     if segment is not None:
         wh.append_raw(RAW_HIT_TABLE, hit_rows, segment)
         wh.append_raw(RAW_SESSION_TABLE, session_rows.select(*names(RAW_SESSIONS)), segment)
-    hit_batch = materialize(carry_flag(clean_hits(hit_rows), hit_flags, HIT_FLAG))
-    session_batch = materialize(
+    hit_batch = materialize_counted(carry_flag(clean_hits(hit_rows), hit_flags, HIT_FLAG))
+    session_batch = materialize_counted(
         carry_flag(clean_sessions(session_rows, order=DROP_ORDER), session_flags, SESSION_FLAG)
     )
-    kept = materialize(sessions_with_hit(session_batch, stored_hits, hit_batch))
+    kept = materialize_counted(
+        sessions_with_hit(session_batch.df, stored_hits, hit_batch.df, session_rows=session_batch.rows)
+    )
     return Increment(
         hit_flags=hit_flags,
         session_flags=session_flags,
         hit_rows=hit_rows,
         session_rows=session_rows,
-        hit_batch=hit_batch,
-        session_batch=session_batch,
-        kept_sessions=kept,
-        hits_merged=upsert_with_actions(stored_hits, hit_batch, HIT_FLAG),
-        sessions_merged=upsert_with_actions(stored_sessions, kept, SESSION_FLAG),
+        hit_batch=hit_batch.df,
+        session_batch=session_batch.df,
+        kept_sessions=kept.df,
+        hits_merged=upsert_with_actions(stored_hits, hit_batch.df, HIT_FLAG, batch_rows=hit_batch.rows),
+        sessions_merged=upsert_with_actions(stored_sessions, kept.df, SESSION_FLAG, batch_rows=kept.rows),
     )
 
 
@@ -194,13 +198,18 @@ def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFram
     session_rows = wh.snapshot(
         "session_rows", ingest_session_drops(with_batch_day(session_files), keep=[BATCH_DAY])
     )
-    hit_batch = materialize(clean_hits(hit_rows, within=[BATCH_DAY]))
-    session_batch = clean_sessions(session_rows, order=DROP_ORDER, within=[BATCH_DAY])
-    kept = materialize(sessions_with_hit(session_batch, stored_hits, hit_batch, batch_col=BATCH_DAY))
+    hit_batch = materialize_counted(clean_hits(hit_rows, within=[BATCH_DAY]))
+    session_batch = materialize_counted(clean_sessions(session_rows, order=DROP_ORDER, within=[BATCH_DAY]))
+    kept = materialize_counted(
+        sessions_with_hit(session_batch.df, stored_hits, hit_batch.df, batch_col=BATCH_DAY,
+                          session_rows=session_batch.rows)
+    )
     return wh.publish(
         {
-            HITS: fold_upsert(stored_hits, hit_batch, HIT_FLAG, BATCH_DAY).drop("_action"),
-            SESSIONS: fold_upsert(stored_sessions, kept, SESSION_FLAG, BATCH_DAY).drop("_action"),
+            HITS: fold_upsert(stored_hits, hit_batch.df, HIT_FLAG, BATCH_DAY,
+                              batch_rows=hit_batch.rows).drop("_action"),
+            SESSIONS: fold_upsert(stored_sessions, kept.df, SESSION_FLAG, BATCH_DAY,
+                                  batch_rows=kept.rows).drop("_action"),
         },
         version,
         validate=check_curated_keys,

@@ -24,6 +24,14 @@ CASES = {
     "leader_trend": (jobs.leader_trend_job, reports.LEADER_TREND_SQL),
     "busiest_dates": (jobs.busiest_dates_job, reports.BUSIEST_DATES_SQL),
     "campaign_totals": (jobs.campaign_totals_job, reports.CAMPAIGN_TOTALS_SQL),
+    "group_median": (jobs.group_median_job, cleaning.GROUP_MEDIAN_SQL),
+    "impute_group_median": (jobs.impute_group_median_job, cleaning.IMPUTE_GROUP_MEDIAN_SQL),
+    "valid_os_combinations": (jobs.valid_os_combinations_job, cleaning.VALID_OS_COMBINATIONS_SQL),
+    "campaign_day_counts": (jobs.campaign_day_counts_job, reports.CAMPAIGN_DAY_COUNTS_SQL),
+    "date_totals": (jobs.date_totals_job, reports.DATE_TOTALS_SQL),
+    "top_campaigns_per_date": (jobs.top_campaigns_per_date_job, reports.TOP_CAMPAIGNS_PER_DATE_SQL),
+    "hit_flag_snapshot": (jobs.hit_flag_snapshot_job, jobs.HIT_FLAG_SNAPSHOT_SQL),
+    "session_flag_snapshot": (jobs.session_flag_snapshot_job, jobs.SESSION_FLAG_SNAPSHOT_SQL),
 }
 
 

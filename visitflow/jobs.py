@@ -141,6 +141,11 @@ def raw_history_load_job(spark, data_dir):
 
 
 # -- flags and merges -----------------------------------------------------------
+# DuckDB statements of the two flag snapshots (test oracles).
+HIT_FLAG_SNAPSHOT_SQL = "SELECT session_id, target FROM curated_hits"
+SESSION_FLAG_SNAPSHOT_SQL = "SELECT session_id, organic_traff FROM curated_sessions"
+
+
 def hit_flag_snapshot_job(spark, data_dir):
     """Stored conversion flags, persisted before a merge."""
     wh = new_warehouse(spark)
@@ -292,6 +297,43 @@ def approx_category_median_job(spark, data_dir):
     return approx_group_median(raw_hits(spark, data_dir), "event_category", "hit_time")
 
 
+# -- building blocks -------------------------------------------------------------
+def group_median_job(spark, data_dir):
+    """Exact median hit time per event category over the raw hits."""
+    from visitflow.operators.medians import exact_group_median
+
+    return exact_group_median(raw_hits(spark, data_dir), "event_category", "hit_time")
+
+
+def impute_group_median_job(spark, data_dir):
+    """Raw hits with missing hit times filled from their category's median."""
+    from visitflow.operators.cleaning import impute_group_median
+
+    return impute_group_median(raw_hits(spark, data_dir), "event_category", "hit_time")
+
+
+def valid_os_combinations_job(spark, data_dir):
+    """Distinct device category, brand and known OS triples of the raw sessions."""
+    from visitflow.operators.cleaning import valid_os_combinations
+
+    return valid_os_combinations(raw_sessions(spark, data_dir))
+
+
+def campaign_day_counts_job(spark, data_dir):
+    """Per date and campaign: sessions, conversions, organic and both."""
+    return reports.campaign_day_counts(analysis_frame_job(spark, data_dir))
+
+
+def date_totals_job(spark, data_dir):
+    """Per date: sessions, conversions and organic sessions."""
+    return reports.date_totals(analysis_frame_job(spark, data_dir))
+
+
+def top_campaigns_per_date_job(spark, data_dir):
+    """The six campaigns with most sessions per date, ranked from 0."""
+    return reports.top_campaigns_per_date(analysis_frame_job(spark, data_dir))
+
+
 # -- reports -----------------------------------------------------------------
 def analysis_frame_job(spark, data_dir):
     return reports.analysis_frame(curated_hits(spark, data_dir), curated_sessions(spark, data_dir))

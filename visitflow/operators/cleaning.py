@@ -127,6 +127,16 @@ def valid_os_rows(df: DataFrame) -> Column:
     )
 
 
+def valid_os_combinations(raw_sessions: DataFrame) -> DataFrame:
+    """Distinct (device_category, device_brand, device_os) triples with a
+    known operating system."""
+    return (
+        raw_sessions.where(valid_os_rows(raw_sessions))
+        .select("device_category", "device_brand", "device_os")
+        .distinct()
+    )
+
+
 def device_os_lookup(raw_sessions: DataFrame, order: Sequence[str] = (ROW_ORDER,),
                      within: Sequence[str] = ()) -> DataFrame:
     """For each (device_category, device_brand), the device_os of the first
@@ -233,3 +243,24 @@ CURATED_FROM_HISTORY_SQL = f"""
 WITH ch AS ({CLEAN_HITS_SQL}), cs AS ({CLEAN_SESSIONS_SQL})
 SELECT cs.* FROM cs WHERE EXISTS (SELECT 1 FROM ch WHERE ch.session_id = cs.session_id)
 """
+
+GROUP_MEDIAN_SQL = """
+SELECT event_category, count(*)::BIGINT AS n, median(t) AS median
+FROM (SELECT event_category, CASE WHEN isnan(hit_time) THEN NULL ELSE hit_time END AS t FROM ga_hits)
+WHERE event_category IS NOT NULL AND t IS NOT NULL
+GROUP BY event_category
+"""
+
+IMPUTE_GROUP_MEDIAN_SQL = f"""
+WITH h AS (
+  SELECT * REPLACE (CASE WHEN isnan(hit_time) THEN NULL ELSE hit_time END AS hit_time) FROM ga_hits),
+m AS ({GROUP_MEDIAN_SQL})
+SELECT h.* REPLACE (coalesce(h.hit_time, m.median) AS hit_time)
+FROM h LEFT JOIN m ON h.event_category = m.event_category
+"""
+
+VALID_OS_COMBINATIONS_SQL = f"""
+SELECT DISTINCT device_category, device_brand, device_os FROM ga_sessions
+WHERE device_category IS NOT NULL AND device_brand IS NOT NULL AND device_os IS NOT NULL
+  AND device_os <> '{OS_NOT_SET}'
+"""

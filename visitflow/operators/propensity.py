@@ -1,11 +1,11 @@
 """Conversion propensity: the probability that a session converts, from its
 campaign, traffic and device attributes.
 
-A Spark ML pipeline: categorical attributes are indexed (rare values
-bucketed together by a frequency floor, unseen values kept) and one-hot
-encoded, joined with the organic flag and the visit number, and fitted with
-a regularized logistic regression. Training aggregates gradients across
-partitions, so no table is gathered in one place.
+A Spark ML pipeline: categorical attributes are indexed (values unseen in
+training kept as their own index) and one-hot encoded, joined with the organic flag and the visit number, and fitted with
+a regularized logistic regression whose strength is chosen by held-out
+log-loss. Training aggregates gradients across partitions, so no table is
+gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,18 +45,30 @@ def features(af: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: S
 
 
 def fit(train: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC,
-        reg: float = 0.01) -> PipelineModel:
-    """Fit the propensity pipeline on rows with a known label."""
+        regs: Sequence[float] = (0.01, 0.1, 1.0), seed: int = 11) -> PipelineModel:
+    """Fit the propensity pipeline on rows with a known label, choosing the
+    regularization strength by held-out log-loss (a 75/25 split of ``train``),
+    then refitting on all of ``train``."""
     idx = [f"{c}_idx" for c in categorical]
     vec = [f"{c}_vec" for c in categorical]
-    stages = [
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    pipeline = Pipeline(stages=[
         StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
         VectorAssembler(inputCols=vec + list(numeric), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
-    ]
-    return Pipeline(stages=stages).fit(train.where(F.col("label").isNotNull()))
+        lr,
+    ])
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
+    chooser = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+        trainRatio=0.75,
+        seed=seed,
+    )
+    labelled = train.where(F.col("label").isNotNull())
+    return chooser.fit(labelled).bestModel
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

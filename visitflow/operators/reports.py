@@ -38,9 +38,9 @@ def analysis_frame(hits: DataFrame, sessions: DataFrame) -> DataFrame:
     return hits.join(sessions, on=KEY, how="inner").select(*ANALYSIS_COLUMNS)
 
 
-def _campaign_day_counts(af: DataFrame) -> DataFrame:
+def campaign_day_counts(af: DataFrame) -> DataFrame:
     """Per (date, campaign), null campaign included: sessions, conversions,
-    organic sessions and sessions that are both."""
+    organic sessions and sessions that are both, in one grouped pass."""
     conv = F.col("target") == 1
     org = F.col("organic_traff") == 1
     return af.where(F.col("hit_date").isNotNull()).groupBy("hit_date", "utm_campaign").agg(
@@ -69,7 +69,7 @@ def ranked_campaigns(af: DataFrame, top: int = TOP_CAMPAIGNS) -> DataFrame:
     The windows run over the per-(date, campaign) aggregate, never over the
     session rows.
     """
-    counts = _campaign_day_counts(af)
+    counts = campaign_day_counts(af)
     day = Window.partitionBy("hit_date")
     with_day = counts.select(
         "*",
@@ -111,6 +111,21 @@ def campaign_report_for_date(af: DataFrame, report_date: str | dt.date = DEFAULT
     )
 
 
+def date_totals(af: DataFrame) -> DataFrame:
+    """Per date: sessions, conversions and organic sessions."""
+    return af.where(F.col("hit_date").isNotNull()).groupBy("hit_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("target") == 1).alias("conversions"),
+        F.count_if(F.col("organic_traff") == 1).alias("organic"),
+    )
+
+
+def top_campaigns_per_date(af: DataFrame, top: int = TOP_CAMPAIGNS) -> DataFrame:
+    """The campaigns with most sessions per date, ranked from 0."""
+    r = ranked_campaigns(af, top)
+    return r.select("hit_date", "utm_campaign", "sessions", F.col("rank").cast("int").alias("rank"))
+
+
 def daily_trend(af: DataFrame) -> DataFrame:
     """Per date: mean conversion flag, mean organic flag (nulls ignored) and
     number of sessions."""
@@ -303,3 +318,25 @@ SELECT utm_campaign AS add_compain, sessions::BIGINT AS sessions, value_target::
   organic_traff_on_target_one::BIGINT AS organic_traff_on_target_one
 FROM g WHERE utm_campaign IS NOT NULL
 """
+
+CAMPAIGN_DAY_COUNTS_SQL = f"""
+WITH {_CAMPAIGN_COUNTS_SQL}
+SELECT hit_date, utm_campaign, sessions::BIGINT AS sessions, value_target::BIGINT AS value_target,
+       organic_traff_add::BIGINT AS organic_traff_add,
+       organic_traff_on_target_one::BIGINT AS organic_traff_on_target_one
+FROM g
+"""
+
+DATE_TOTALS_SQL = f"""
+WITH af AS ({ANALYSIS_FRAME_SQL})
+SELECT hit_date, count(*)::BIGINT AS sessions,
+       (count(*) FILTER (WHERE target = 1))::BIGINT AS conversions,
+       (count(*) FILTER (WHERE organic_traff = 1))::BIGINT AS organic
+FROM af WHERE hit_date IS NOT NULL GROUP BY hit_date
+"""
+
+TOP_CAMPAIGNS_PER_DATE_SQL = f"""
+WITH {_CAMPAIGN_COUNTS_SQL}
+SELECT hit_date, utm_campaign, sessions::BIGINT AS sessions, rank::INTEGER AS rank
+FROM r WHERE rank < {TOP_CAMPAIGNS}
+"""

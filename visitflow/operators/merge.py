@@ -17,10 +17,26 @@ from visitflow.operators.sizing import MAX_BROADCAST_ROWS, is_small
 from visitflow.schemas import KEY
 
 
-def carry_flag(batch: DataFrame, stored_flags: DataFrame, flag: str, key: str = KEY) -> DataFrame:
+def _small(df: DataFrame, broadcast_rows: int, known_rows: int | None) -> bool:
+    """Size check, skipped when an upper bound on the row count is known."""
+    if known_rows is not None:
+        return known_rows <= broadcast_rows
+    return is_small(df, broadcast_rows)
+
+
+def carry_flag(batch: DataFrame, stored_flags: DataFrame, flag: str, key: str = KEY,
+               broadcast_rows: int = MAX_BROADCAST_ROWS, batch_rows: int | None = None) -> DataFrame:
     """Raise each batch row's ``flag`` to 1 when the stored flag of its key is
-    already 1; otherwise keep the batch value. One row per batch row."""
+    already 1; otherwise keep the batch value. One row per batch row.
+
+    For a small batch (measured, or given as ``batch_rows``), its keys are
+    broadcast to pick the matching stored flags, so the stored table is
+    scanned but not shuffled; those few flags are then broadcast back.
+    """
     stored = stored_flags.select(F.col(key), F.col(flag).alias("_stored_flag")).where(F.col("_stored_flag") == 1)
+    if _small(batch, broadcast_rows, batch_rows):
+        keys = F.broadcast(batch.select(key))
+        stored = F.broadcast(stored.join(keys, on=key, how="left_semi"))
     joined = batch.join(stored, on=key, how="left")
     return joined.select(
         *[
@@ -44,13 +60,6 @@ def _replaces(stored_flag: Column, batch_flag: Column) -> Column:
     return stored_flag.isNotNull() & (stored_flag != batch_flag) & (batch_flag == 1)
 
 
-def _small(df: DataFrame, broadcast_rows: int, known_rows: int | None) -> bool:
-    """Size check, skipped when an upper bound on the row count is known."""
-    if known_rows is not None:
-        return known_rows <= broadcast_rows
-    return is_small(df, broadcast_rows)
-
-
 def upsert_with_actions(stored: DataFrame, batch: DataFrame, flag: str, key: str = KEY,
                         broadcast_rows: int = MAX_BROADCAST_ROWS, batch_rows: int | None = None) -> DataFrame:
     """The merged table with an ``_action`` column per row: 'kept' (stored, not
@@ -116,15 +125,6 @@ def change_counts(merged_with_actions: DataFrame, table_name: str) -> DataFrame:
     ).select(F.lit(table_name).alias("table_name"), "batch_rows", "inserted", "updated", "unchanged")
 
 
-def keep_keys_present(batch: DataFrame, *key_sources: DataFrame, key: str = KEY) -> DataFrame:
-    """Keep batch rows whose key appears in any of ``key_sources`` (a
-    semi-join; keys are never collected)."""
-    keys = key_sources[0].select(key)
-    for other in key_sources[1:]:
-        keys = keys.unionByName(other.select(key))
-    return batch.join(keys, on=key, how="left_semi")
-
-
 def key_violations(sessions: DataFrame, hits: DataFrame, key: str = KEY) -> DataFrame:
     """Keys that would break the curated constraints: 'null_key' (once, with
     the count of null-key rows), 'duplicate_key' for keys on more than one
@@ -135,9 +135,12 @@ def key_violations(sessions: DataFrame, hits: DataFrame, key: str = KEY) -> Data
     dups = per_key.where(F.col(key).isNotNull() & (F.col("n_rows") > 1)).select(
         key, F.lit("duplicate_key").alias("violation"), "n_rows"
     )
+    # Distinct hit keys first: combining map-side shrinks a session with
+    # millions of hits to one row before the shuffle.
+    hit_keys = hits.select(key).where(F.col(key).isNotNull()).distinct()
     orphans = (
         per_key.where(F.col(key).isNotNull())
-        .join(hits.select(key).where(F.col(key).isNotNull()), on=key, how="left_anti")
+        .join(hit_keys, on=key, how="left_anti")
         .select(key, F.lit("orphan").alias("violation"), "n_rows")
     )
     return nulls.unionByName(dups).unionByName(orphans)

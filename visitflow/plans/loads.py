@@ -133,14 +133,18 @@ def prepare_increment(wh: Warehouse, hit_files: DataFrame, session_files: DataFr
     stored_sessions = wh.read(SESSIONS)
     hit_flags = wh.snapshot("hit_flags", stored_hits.select(KEY, HIT_FLAG))
     session_flags = wh.snapshot("session_flags", stored_sessions.select(KEY, SESSION_FLAG))
-    hit_rows = wh.snapshot("hit_rows", ingest_hit_drops(hit_files))
-    session_rows = wh.snapshot("session_rows", ingest_session_drops(session_files))
+    hit_rows, n_hit_rows = wh.snapshot_counted("hit_rows", ingest_hit_drops(hit_files))
+    session_rows, n_session_rows = wh.snapshot_counted("session_rows", ingest_session_drops(session_files))
     if segment is not None:
         wh.append_raw(RAW_HIT_TABLE, hit_rows, segment)
         wh.append_raw(RAW_SESSION_TABLE, session_rows.select(*names(RAW_SESSIONS)), segment)
-    hit_batch = materialize_counted(carry_flag(clean_hits(hit_rows), hit_flags, HIT_FLAG))
+    # Cleaning never adds rows, so the ingested counts bound the batch sizes.
+    hit_batch = materialize_counted(
+        carry_flag(clean_hits(hit_rows), hit_flags, HIT_FLAG, batch_rows=n_hit_rows)
+    )
     session_batch = materialize_counted(
-        carry_flag(clean_sessions(session_rows, order=DROP_ORDER), session_flags, SESSION_FLAG)
+        carry_flag(clean_sessions(session_rows, order=DROP_ORDER), session_flags, SESSION_FLAG,
+                   batch_rows=n_session_rows)
     )
     kept = materialize_counted(
         sessions_with_hit(session_batch.df, stored_hits, hit_batch.df, session_rows=session_batch.rows)

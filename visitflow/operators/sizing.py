@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.session import shared_folder
@@ -26,13 +26,14 @@ class Materialized:
 
 def materialize_counted(df: DataFrame) -> Materialized:
     """Write ``df`` as Parquet under the session's shared checkpoint folder
-    and read it back, counting its rows in the same job. Cuts the lineage so
-    later steps neither recompute it nor depend on lost executors."""
+    and read it back with its row count (counted from the written files, not
+    recomputed). Cuts the lineage so later steps neither recompute it nor
+    depend on lost executors."""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return Materialized(spark.read.parquet(path), int(obs.get["rows"]))
+    df.write.parquet(path)
+    written = spark.read.parquet(path)
+    return Materialized(written, written.count())
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -51,9 +52,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persis
     within ``max_rows``; otherwise return it for an ordinary shuffle join,
     which adaptive execution can still re-plan (and split if skewed).
 
-    With ``persist`` the lookup is materialized first and counted while it is
-    written, so measuring it costs no extra pass; pass ``False`` when its
-    input is already materialized and cheap to read again.
+    With ``persist`` the lookup is materialized first and counted from the
+    written files, so measuring it costs no second pass over its input; pass
+    ``False`` when its input is already materialized and cheap to read again.
     """
     if persist:
         m = materialize_counted(df)

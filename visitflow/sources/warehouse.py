@@ -21,7 +21,7 @@ from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,15 +146,15 @@ class Warehouse:
     def snapshot(self, name: str, df: DataFrame) -> DataFrame:
         """Persist ``df`` to a fresh folder and read it back, so later steps see
         exactly these rows even if the source table changes."""
-        return self.snapshot_counted(name, df)[0]
+        path = self._fresh(f"_snapshots/{name}", "s")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def snapshot_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
-        """As :meth:`snapshot`, also returning the row count, measured while
-        writing."""
-        path = self._fresh(f"_snapshots/{name}", "s")
-        obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return self.spark.read.parquet(path), int(obs.get["rows"])
+        """As :meth:`snapshot`, also returning the row count of the written
+        rows."""
+        written = self.snapshot(name, df)
+        return written, written.count()
 
     # -- raw tables ---------------------------------------------------------
     def _raw_segments(self, name: str) -> tuple[int, dict[str, str]] | None:

@@ -16,8 +16,9 @@ def _python_median(values):
     return (v[(n - 1) // 2] + v[n // 2]) / 2
 
 
+@pytest.mark.parametrize("one_pass", [0, 10**9])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_median_with_dominant_group(spark, seed):
+def test_exact_median_with_dominant_group(spark, seed, one_pass):
     rnd = random.Random(seed)
     rows = []
     for _ in range(6000):
@@ -27,7 +28,7 @@ def test_exact_median_with_dominant_group(spark, seed):
         rows.append((g, v))
     rows += [("even", 1.0), ("even", 4.0), ("single", 7.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.median) for r in exact_group_median(df, "g", "v").collect()}
+    got = {r.g: (r.n, r.median) for r in exact_group_median(df, "g", "v", max_one_pass=one_pass).collect()}
     want = {}
     for g, v in rows:
         if g is not None and v is not None and not np.isnan(v):

@@ -133,11 +133,15 @@ def prepare_increment(wh: Warehouse, hit_files: DataFrame, session_files: DataFr
     stored_sessions = wh.read(SESSIONS)
     hit_flags = wh.snapshot("hit_flags", stored_hits.select(KEY, HIT_FLAG))
     session_flags = wh.snapshot("session_flags", stored_sessions.select(KEY, SESSION_FLAG))
-    hit_rows, n_hit_rows = wh.snapshot_counted("hit_rows", ingest_hit_drops(hit_files))
     session_rows, n_session_rows = wh.snapshot_counted("session_rows", ingest_session_drops(session_files))
     if segment is not None:
-        wh.append_raw(RAW_HIT_TABLE, hit_rows, segment)
+        # The appended raw segment doubles as the batch's persisted hit rows.
+        wh.append_raw(RAW_HIT_TABLE, ingest_hit_drops(hit_files), segment)
+        hit_rows = wh.spark.read.parquet(wh.raw_path(RAW_HIT_TABLE, segment))
+        n_hit_rows = hit_rows.count()
         wh.append_raw(RAW_SESSION_TABLE, session_rows.select(*names(RAW_SESSIONS)), segment)
+    else:
+        hit_rows, n_hit_rows = wh.snapshot_counted("hit_rows", ingest_hit_drops(hit_files))
     # Cleaning never adds rows, so the ingested counts bound the batch sizes.
     hit_batch = materialize_counted(
         carry_flag(clean_hits(hit_rows), hit_flags, HIT_FLAG, batch_rows=n_hit_rows)

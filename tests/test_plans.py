@@ -45,3 +45,19 @@ def test_dedup_combines_before_shuffle(spark):
     # exchange, so a session with many hits moves as one row per task.
     text = plan_text(jobs.clean_hits_job(spark, data_dir("sf0.001")))
     assert "partial_min" in text
+
+
+def test_merge_leaves_bucketed_stored_table_in_place(spark, tmp_path):
+    from visitflow.operators.merge import upsert_with_actions
+    from visitflow.plans.loads import HITS
+    from visitflow.sources.warehouse import Warehouse
+
+    d = data_dir("sf0.001")
+    wh = Warehouse(spark, str(tmp_path / "wh"), buckets=8)
+    wh.publish({HITS: jobs.curated_hits(spark, d)}, 0)
+    stored = wh.read(HITS)
+    batch = jobs.curated_hits(spark, d).limit(50)
+    merged = upsert_with_actions(stored, batch, "target", broadcast_rows=0)
+    text = plan_text(merged)
+    assert "Bucketed: true" in text
+    assert text.count("Exchange hashpartitioning(session_id") == 1

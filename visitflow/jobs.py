@@ -81,7 +81,11 @@ def session_drops(spark, data_dir):
 
 
 def new_warehouse(spark: SparkSession, prefix: str = "warehouse") -> Warehouse:
-    return Warehouse(spark, fresh_folder(spark, prefix))
+    """A fresh warehouse whose curated tables are bucketed by session_id into
+    as many buckets as the session's shuffle partitions, so each later merge
+    shuffles only its batch."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return Warehouse(spark, fresh_folder(spark, prefix), buckets=buckets)
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

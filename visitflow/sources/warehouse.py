@@ -16,6 +16,8 @@ restart adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -32,6 +34,8 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("segment", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
+    T.StructField("buckets", T.IntegerType()),
+    T.StructField("table_schema", T.StringType()),
 ])
 
 
@@ -42,14 +46,22 @@ class CatalogEntry(NamedTuple):
     segment: str
     path: str
     published_at: dt.datetime
+    buckets: int | None
+    table_schema: str | None
 
 
 class Warehouse:
     """Curated and raw tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, bucket_key: str = "session_id"):
+        """``buckets``: write published tables that have ``bucket_key`` as that
+        many hash buckets of it, so joins and merges on the key with another
+        table bucketed alike (or a batch shuffled to match) leave the stored
+        table where it is."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.bucket_key = bucket_key
         self._entries: list | None = None
 
     # -- catalog ------------------------------------------------------------
@@ -69,9 +81,11 @@ class Warehouse:
                 self._entries = []
         return [CatalogEntry(*e) for e in self._entries]
 
-    def _publish_entries(self, rows: list[tuple]) -> None:
+    def _publish_entries(self, rows: list[tuple], buckets: Mapping[str, int] | None = None,
+                         schemas: Mapping[str, str] | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        data = [(n, k, int(v), s, p, now) for n, k, v, s, p in rows]
+        data = [(n, k, int(v), s, p, now, (buckets or {}).get(n, 0), (schemas or {}).get(n))
+                for n, k, v, s, p in rows]
         self.spark.createDataFrame(data, CATALOG_SCHEMA).coalesce(1).write.mode("append").json(self.catalog_path)
         self.entries()
         self._entries.extend(data)
@@ -80,6 +94,38 @@ class Warehouse:
         return f"{self.root}/{name}/{tag}-{uuid.uuid4().hex[:12]}"
 
     # -- curated tables -----------------------------------------------------
+    # -- bucketed tables -----------------------------------------------------
+    def _write_table(self, name: str, df: DataFrame, path: str) -> int:
+        """Write a table; bucketed by the key when configured and possible.
+        Returns the bucket count (0 for a plain write)."""
+        if not self.buckets or self.bucket_key not in df.columns:
+            df.write.parquet(path)
+            return 0
+        # Bucketed files are only written through a catalog table; this one is
+        # external and dropped right away (its files stay).
+        tmp = f"visitflow_write_{uuid.uuid4().hex}"
+        (df.write.bucketBy(self.buckets, self.bucket_key).sortBy(self.bucket_key)
+         .option("path", path).format("parquet").saveAsTable(tmp))
+        self.spark.sql(f"DROP TABLE IF EXISTS {tmp}")
+        return self.buckets
+
+    def _open(self, path: str, buckets: int | None, schema_json: str | None = None) -> DataFrame:
+        """Read a table folder; a bucketed one is registered in the session
+        catalog with its bucket layout so the planner can use it."""
+        if not buckets:
+            return self.spark.read.parquet(path)
+        name = f"visitflow_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+        if not self.spark.catalog.tableExists(name):
+            schema = T.StructType.fromJson(json.loads(schema_json))
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            key = self.bucket_key
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {int(buckets)} BUCKETS "
+                f"LOCATION '{path}'"
+            )
+        return self.spark.table(name)
+
     def current(self, name: str) -> tuple[int, str] | None:
         """(version, path) of the latest live version of a table."""
         live = self.versions(name)
@@ -91,10 +137,13 @@ class Warehouse:
     def versions(self, name: str) -> dict[int, str]:
         """Live versions of a table; a later entry for the same version wins
         and a retired version is gone."""
-        out: dict[int, str] = {}
+        return {v: e.path for v, e in self._live(name).items()}
+
+    def _live(self, name: str) -> dict:
+        out: dict = {}
         for e in self.entries():
             if e.name == name and e.kind == "table":
-                out[e.version] = e.path
+                out[e.version] = e
             elif e.name == name and e.kind == "retired":
                 out.pop(e.version, None)
         return out
@@ -105,14 +154,11 @@ class Warehouse:
             self._publish_entries([(name, "retired", v, "", "") for v in versions])
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        if version is None:
-            cur = self.current(name)
-            if cur is None:
-                raise LookupError(f"table {name!r} has no published version in {self.root}")
-            path = cur[1]
-        else:
-            path = self.versions(name)[version]
-        return self.spark.read.parquet(path)
+        live = self._live(name)
+        if not live:
+            raise LookupError(f"table {name!r} has no published version in {self.root}")
+        e = live[max(live) if version is None else version]
+        return self._open(e.path, e.buckets, e.table_schema)
 
     def publish(self, tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
                 version: int, validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, str]:
@@ -125,16 +171,19 @@ class Warehouse:
         raise; then nothing is published.
         """
         paths: dict[str, str] = {}
+        buckets: dict[str, int] = {}
+        schemas: dict[str, str] = {}
         written: dict[str, DataFrame] = {}
         for name, table in tables.items():
             df = table(dict(written)) if callable(table) else table
             path = self._fresh(name, f"v{version:012d}")
-            df.write.parquet(path)
+            buckets[name] = self._write_table(name, df, path)
+            schemas[name] = df.schema.json()
             paths[name] = path
-            written[name] = self.spark.read.parquet(path)
+            written[name] = self._open(path, buckets[name], schemas[name])
         if validate is not None:
             validate(written)
-        self._publish_entries([(n, "table", version, "", p) for n, p in paths.items()])
+        self._publish_entries([(n, "table", version, "", p) for n, p in paths.items()], buckets, schemas)
         return paths
 
     def register(self, tables: Mapping[str, str], version: int) -> None:

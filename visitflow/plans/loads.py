@@ -81,7 +81,7 @@ def start_from(wh: Warehouse, hits_path: str, sessions_path: str, version: int =
 
 def start_empty(wh: Warehouse, version: int = 0) -> None:
     """Publish empty curated tables as the starting version."""
-    wh.publish(empty_curated(wh.spark), version)
+    wh.publish(empty_curated(wh.spark), version, bucketed=False)
 
 
 def initial_load(wh: Warehouse, raw_hits: DataFrame, raw_sessions: DataFrame, version: int = 0) -> DataFrame:

@@ -95,10 +95,10 @@ class Warehouse:
 
     # -- curated tables -----------------------------------------------------
     # -- bucketed tables -----------------------------------------------------
-    def _write_table(self, name: str, df: DataFrame, path: str) -> int:
+    def _write_table(self, name: str, df: DataFrame, path: str, bucketed: bool = True) -> int:
         """Write a table; bucketed by the key when configured and possible.
         Returns the bucket count (0 for a plain write)."""
-        if not self.buckets or self.bucket_key not in df.columns:
+        if not bucketed or not self.buckets or self.bucket_key not in df.columns:
             df.write.parquet(path)
             return 0
         # Bucketed files are only written through a catalog table; this one is
@@ -161,14 +161,16 @@ class Warehouse:
         return self._open(e.path, e.buckets, e.table_schema)
 
     def publish(self, tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
-                version: int, validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, str]:
+                version: int, validate: Callable[[dict[str, DataFrame]], None] | None = None,
+                bucketed: bool = True) -> dict[str, str]:
         """Write each table, in the given order, to a fresh folder; then make
         all of them visible at ``version`` with a single catalog entry file.
 
         A table may be given as a function of the tables already written (read
         back from their folders), so a later table can depend on an earlier one
         without recomputing it. ``validate`` sees every written table and may
-        raise; then nothing is published.
+        raise; then nothing is published. ``bucketed=False`` writes plain
+        folders even when the warehouse buckets tables.
         """
         paths: dict[str, str] = {}
         buckets: dict[str, int] = {}
@@ -177,7 +179,7 @@ class Warehouse:
         for name, table in tables.items():
             df = table(dict(written)) if callable(table) else table
             path = self._fresh(name, f"v{version:012d}")
-            buckets[name] = self._write_table(name, df, path)
+            buckets[name] = self._write_table(name, df, path, bucketed)
             schemas[name] = df.schema.json()
             paths[name] = path
             written[name] = self._open(path, buckets[name], schemas[name])

@@ -24,10 +24,12 @@ def warehouse(spark):
 
 
 def sequential(spark, wh, hit_files, session_files):
-    """Brute force: one incremental_load per arrival day, in day order."""
-    for i, day in enumerate(loads.arrival_days(hit_files, session_files)):
+    """Brute force: one incremental_load per arrival day, in day order,
+    published at the day's version."""
+    for day in loads.arrival_days(hit_files, session_files):
         on_day = F.to_date("arrived_at") == F.lit(day)
-        loads.incremental_load(wh, hit_files.where(on_day), session_files.where(on_day), version=i + 1)
+        loads.incremental_load(wh, hit_files.where(on_day), session_files.where(on_day),
+                               version=loads.day_version(day))
     return wh.read(loads.HITS), wh.read(loads.SESSIONS)
 
 
@@ -43,9 +45,16 @@ def test_fold_equals_day_by_day_from_empty(spark, small):
     loads.start_empty(seq, 0)
     want_h, want_s = sequential(spark, seq, hits, sessions)
     fold = warehouse(spark)
-    got_s = loads.backfill_from_drops(fold, hits, sessions)
+    got_s = loads.backfill_from_drops(fold, hits, sessions, publish_each_day=True)
     assert rows_of(fold.read(loads.HITS)) == rows_of(want_h)
     assert rows_of(got_s) == rows_of(want_s)
+    # the tables after every day, not only the last
+    days = loads.arrival_days(hits, sessions)
+    assert len(days) > 1
+    for day in days:
+        v = loads.day_version(day)
+        for t in (loads.HITS, loads.SESSIONS):
+            assert rows_of(fold.read(t, v)) == rows_of(seq.read(t, v)), (t, day)
     # every session has a hit
     assert got_s.join(fold.read(loads.HITS), "session_id", "left_anti").count() == 0
 

@@ -252,7 +252,8 @@ def history_and_increment_load_job(spark, data_dir):
 def backfill_from_drops_job(spark, data_dir):
     """Curated sessions rebuilt from the drop archive, day by day from empty."""
     wh = new_warehouse(spark)
-    return loads.backfill_from_drops(wh, hit_drops(spark, data_dir), session_drops(spark, data_dir))
+    return loads.backfill_from_drops(wh, hit_drops(spark, data_dir), session_drops(spark, data_dir),
+                                     publish_each_day=True)
 
 
 def export_curated_csv_job(spark, data_dir):

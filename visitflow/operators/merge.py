@@ -238,3 +238,45 @@ SELECT session_id, 'orphan' AS violation, n_rows FROM k
 WHERE session_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ga_hits h WHERE h.session_id = k.session_id)
 """
+
+
+def daily_states(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str, days: DataFrame,
+                 key: str = KEY) -> DataFrame:
+    """The table after each daily batch, for every date in ``days`` (one
+    column ``day``), as one frame with an ``as_of`` date column.
+
+    Under the flag upsert a key changes at most twice: when it first appears
+    and when its flag rises to 1. Each version is exploded over the dates it
+    is current, and kept for the listed dates, so the output has exactly one
+    row per key and date on which the key exists. ``batch_col`` is a date.
+    """
+    cols = stored.columns
+    row = F.struct(F.col(batch_col).alias("_b"), *[F.col(c) for c in cols])
+    summary = batches.groupBy(key).agg(
+        F.min(row).alias("_first"),
+        F.min(F.when(F.col(flag) == 1, row)).alias("_conv"),
+    )
+    j = stored.select(key, F.struct(*cols).alias("_s")).join(summary, on=key, how="full_outer")
+
+    def strip(c: Column) -> Column:
+        return F.struct(*[c.getField(x).alias(x) for x in cols])
+
+    has_s = F.col("_s").isNotNull()
+    state = F.when(has_s, F.col("_s")).otherwise(strip(F.col("_first")))
+    state_from = F.when(has_s, F.lit(None).cast("date")).otherwise(F.col("_first").getField("_b"))
+    rises = _fold_rule(state, F.col("_conv"), flag)
+    rise_day = F.when(rises, F.col("_conv").getField("_b"))
+    versions = F.array(
+        F.struct(state_from.alias("from_b"), rise_day.alias("until_b"), state.alias("r")),
+        F.when(rises, F.struct(rise_day.alias("from_b"), F.lit(None).cast("date").alias("until_b"),
+                               strip(F.col("_conv")).alias("r"))),
+    )
+    changes = j.select(F.explode(F.filter(versions, lambda v: v.isNotNull())).alias("v")).select("v.*")
+    lo = days.agg(F.min("day")).scalar()
+    hi = days.agg(F.max("day")).scalar()
+    start = F.coalesce(F.col("from_b"), lo)
+    end = F.coalesce(F.date_sub(F.col("until_b"), 1), hi)
+    span = F.when(end >= start, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+    spans = changes.select(F.explode(span).alias("as_of"), "r")
+    listed = spans.join(F.broadcast(days.select(F.col("day").alias("as_of"))), on="as_of", how="left_semi")
+    return listed.select("as_of", *[F.col("r").getField(c).alias(c) for c in cols])

@@ -18,6 +18,7 @@ from visitflow.operators.cleaning import clean_hits, clean_sessions
 from visitflow.operators.merge import (
     carry_flag,
     change_counts,
+    daily_states,
     fold_upsert,
     sessions_with_hit,
     upsert_with_actions,
@@ -185,7 +186,8 @@ def with_batch_day(files: DataFrame) -> DataFrame:
 
 def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFrame, version: int,
                     base_version: int | None = None,
-                    raw_files: tuple[DataFrame, DataFrame, str] | None = None) -> dict[str, str]:
+                    raw_files: tuple[DataFrame, DataFrame, str] | None = None,
+                    publish_each_day: bool = False) -> dict[str, str]:
     """Merge drop files as one batch per arrival day, days in order, each day
     exactly as :func:`incremental_load` would, in a single plan.
 
@@ -194,6 +196,10 @@ def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFram
     tables at ``base_version`` (latest when None) and publishes at
     ``version``. ``raw_files`` (hit files, session files, segment) are the
     files whose records are appended to the raw tables.
+
+    With ``publish_each_day`` the tables after every arrival day are
+    published too, each at its day's version: the batches are cleaned once,
+    and all days' tables come from one plan (see ``daily_states``).
     """
     stored_hits = wh.read(HITS, base_version)
     stored_sessions = wh.read(SESSIONS, base_version)
@@ -212,16 +218,33 @@ def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFram
         sessions_with_hit(session_batch.df, stored_hits, hit_batch.df, batch_col=BATCH_DAY,
                           session_rows=session_batch.rows)
     )
-    return wh.publish(
-        {
-            HITS: fold_upsert(stored_hits, hit_batch.df, HIT_FLAG, BATCH_DAY,
-                              batch_rows=hit_batch.rows).drop("_action"),
-            SESSIONS: fold_upsert(stored_sessions, kept.df, SESSION_FLAG, BATCH_DAY,
+
+    def tables_through(day=None) -> dict[str, DataFrame]:
+        hb, kb = hit_batch.df, kept.df
+        if day is not None:
+            hb, kb = hb.where(F.col(BATCH_DAY) <= F.lit(day)), kb.where(F.col(BATCH_DAY) <= F.lit(day))
+        return {
+            HITS: fold_upsert(stored_hits, hb, HIT_FLAG, BATCH_DAY, batch_rows=hit_batch.rows).drop("_action"),
+            SESSIONS: fold_upsert(stored_sessions, kb, SESSION_FLAG, BATCH_DAY,
                                   batch_rows=kept.rows).drop("_action"),
-        },
-        version,
-        validate=check_curated_keys,
-    )
+        }
+
+    if publish_each_day:
+        # Every earlier day's tables, computed together from the same per-key
+        # fold (one row per key and day by construction) and written as one
+        # day-partitioned folder per table.
+        earlier = arrival_days(hit_files, session_files)[:-1]
+        if earlier:
+            days = wh.spark.createDataFrame([(d,) for d in earlier], "day date")
+            wh.publish_daily(
+                {
+                    HITS: daily_states(stored_hits, hit_batch.df, HIT_FLAG, BATCH_DAY, days),
+                    SESSIONS: daily_states(stored_sessions, kept.df, SESSION_FLAG, BATCH_DAY, days),
+                },
+                earlier,
+                day_version,
+            )
+    return wh.publish(tables_through(), version, validate=check_curated_keys)
 
 
 def arrival_days(*files: DataFrame) -> list:
@@ -243,20 +266,13 @@ def backfill_from_drops(wh: Warehouse, hit_files: DataFrame, session_files: Data
     """Rebuild curated tables from the drop archive alone: start from empty
     tables and merge each arrival day's files in day order.
 
-    By default all days are folded in one plan and the final tables are
-    published once. With ``publish_each_day`` the tables after every day are
-    also published (one merge per day, so one set of jobs per day).
+    All days are folded in one plan. With ``publish_each_day`` the tables
+    after every day are published at that day's version; otherwise only the
+    final tables are.
     """
     start_empty(wh, 0)
-    if not publish_each_day:
-        merge_drop_days(wh, hit_files, session_files, version=1, base_version=0,
-                        raw_files=(hit_files, session_files, "backfill"))
-        return wh.read(SESSIONS)
-    base = 0
-    for day in arrival_days(hit_files, session_files):
-        on_day = F.to_date("arrived_at") == F.lit(day)
-        h, s = hit_files.where(on_day), session_files.where(on_day)
-        version = day_version(day)
-        merge_drop_days(wh, h, s, version=version, base_version=base, raw_files=(h, s, f"day{version}"))
-        base = version
+    days = arrival_days(hit_files, session_files)
+    last = day_version(days[-1]) if days else 1
+    merge_drop_days(wh, hit_files, session_files, version=last, base_version=0,
+                    raw_files=(hit_files, session_files, "backfill"), publish_each_day=publish_each_day)
     return wh.read(SESSIONS)

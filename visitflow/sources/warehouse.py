@@ -188,6 +188,30 @@ class Warehouse:
         self._publish_entries([(n, "table", version, "", p) for n, p in paths.items()], buckets, schemas)
         return paths
 
+    def publish_daily(self, tables: Mapping[str, DataFrame], days: list, version_of: Callable[[object], int],
+                      day_col: str = "as_of") -> None:
+        """Publish a table version for each day from frames holding every
+        day's rows (a ``day_col`` date column): one partitioned write per
+        table, then one catalog entry file for all days."""
+        rows = []
+        for name, df in tables.items():
+            path = self._fresh(name, "daily")
+            df.write.partitionBy(day_col).parquet(path)
+            try:
+                present = {r[0] for r in self.spark.read.parquet(path).select(day_col).distinct().collect()}
+            except AnalysisException:
+                present = set()
+            empty = None
+            for day in days:
+                if day in present:
+                    rows.append((name, "table", version_of(day), "", f"{path}/{day_col}={day.isoformat()}"))
+                else:
+                    if empty is None:
+                        empty = self._fresh(name, "empty")
+                        self.spark.createDataFrame([], df.drop(day_col).schema).write.parquet(empty)
+                    rows.append((name, "table", version_of(day), "", empty))
+        self._publish_entries(rows)
+
     def register(self, tables: Mapping[str, str], version: int) -> None:
         """Publish existing Parquet folders or files as table versions without
         copying them (for example, the stored tables a merge starts from)."""

@@ -135,6 +135,8 @@ def test_stream_restart_matches_one_batch_fold(spark, small):
     loads.merge_drop_days(fold, hits, sessions, version=1, base_version=0)
     assert rows_of(wh.read(loads.SESSIONS)) == rows_of(fold.read(loads.SESSIONS))
     assert rows_of(wh.read(loads.HITS)) == rows_of(fold.read(loads.HITS))
+    # a table version after every arrival day
+    assert set(wh.versions(loads.HITS)) == {0} | {loads.day_version(x) for x in all_days}
     # every file's records reached the raw hit table exactly once
     raw = wh.read_raw(loads.RAW_HIT_TABLE)
     assert raw.count() == jobs.ingest_hit_drops_job(spark, d).count()

@@ -8,7 +8,7 @@ job resumes where it left off without reprocessing or skipping a file.
 sink, whose commit log makes every file's rows appear exactly once.
 
 ``stream_curated_merge`` folds files into the curated tables in arrival-day
-batches from ``foreachBatch``. Each micro-batch first logs its files under
+batches from ``foreachBatch`` and publishes the tables after every day. Each micro-batch first logs its files under
 its batch id (a replayed batch finds its log and skips it), then merges
 every logged day from the earliest day it touches: normally only the new
 days, but a file arriving late for an already merged day reopens that day,
@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.plans.loads import HITS, SESSIONS, day_version, merge_drop_days
+from visitflow.plans.loads import HITS, SESSIONS, arrival_days, day_version, merge_drop_days
 from visitflow.schemas import DROP_FILES
 from visitflow.sources.drops import ingest_hit_drops
 from visitflow.sources.warehouse import Warehouse
@@ -70,8 +70,12 @@ def _merge_batch(wh: Warehouse):
             segment,
         )
         version = day_version(last)
-        merge_drop_days(wh, hits, sessions, version=version, base_version=base, raw_files=raw)
-        stale = [v for v in wh.versions(HITS) if base < v < version]
+        merged_days = {day_version(d) for d in arrival_days(hits, sessions)}
+        merge_drop_days(wh, hits, sessions, version=version, base_version=base, raw_files=raw,
+                        publish_each_day=True)
+        # Versions of days no longer in the log's fold (none, unless files were
+        # replaced) would be stale after a refold.
+        stale = [v for v in wh.versions(HITS) if base < v < version and v not in merged_days]
         wh.retire(HITS, stale)
         wh.retire(SESSIONS, stale)
 

@@ -7,7 +7,6 @@ from visitflow.functions.numeric import (
     nan_to_null,
     pearson,
     round_half_even,
-    to_decimal_number,
 )
 from visitflow.functions.names import glob_matches
 from visitflow.functions.storage import coarse_storage_types
@@ -21,5 +20,4 @@ __all__ = [
     "organic_flag",
     "pearson",
     "round_half_even",
-    "to_decimal_number",
 ]

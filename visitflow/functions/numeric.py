@@ -32,11 +32,6 @@ def guarded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     )
 
 
-def to_decimal_number(c: Column | str) -> Column:
-    """Read text such as '123.456' as a double; anything else becomes null."""
-    return _c(c).try_cast("double")
-
-
 def pearson(y: Column | str, x: Column | str) -> Column:
     """Pearson correlation over rows where both values are non-null.
 

@@ -26,7 +26,6 @@ from visitflow.schemas import (
     CONVERSION_ACTIONS,
     CURATED_HITS,
     CURATED_SESSIONS,
-    HIT_COLUMNS_DROPPED,
     KEY,
     ORGANIC_MEDIUMS,
     OS_NOT_SET,

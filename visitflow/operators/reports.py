@@ -205,7 +205,9 @@ def campaign_totals(af: DataFrame) -> DataFrame:
         F.count_if(org).alias("organic_traff_add"),
         F.count_if(conv & org).alias("organic_traff_on_target_one"),
     )
-    all_target = af.agg(F.count_if(conv)).scalar()
+    # From the per-campaign aggregate (unnamed campaigns included), so the
+    # subquery reuses that aggregate's exchange rather than a second join.
+    all_target = per.agg(F.sum("value_target")).scalar()
     named = per.where(F.col("utm_campaign").isNotNull())
     return named.select(
         F.col("utm_campaign").alias("add_compain"),

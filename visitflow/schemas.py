@@ -107,9 +107,6 @@ ORGANIC_MEDIUMS = ("organic", "referral", "(none)")
 # device_os placeholder that never counts as a known operating system.
 OS_NOT_SET = "(not set)"
 
-# Raw hit columns that cleaning drops before anything else.
-HIT_COLUMNS_DROPPED = ("hit_type", "hit_referer", "event_label", "event_value")
-
 # Raw session columns that cleaning drops.
 SESSION_COLUMNS_DROPPED = ("utm_keyword", "device_model")
 
@@ -130,6 +127,3 @@ DEFAULT_REPORT_DATE = "2024-04-15"
 def names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
 
-
-def ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from visitflow.functions.names import glob_matches
 from visitflow.schemas import (
-    DROP_FILES,
     HIT_DROP_PATTERN,
     RAW_HITS,
     RAW_SESSIONS,
@@ -205,13 +204,3 @@ def read_drop_folder(
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.col("value").alias("content"),
     )
-
-
-def read_drop_table(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Read drop files stored as rows of a Parquet table (one row per file)."""
-    if stream:
-        return spark.readStream.schema(DROP_FILES).parquet(path)
-    return spark.read.parquet(path)
-
-
-DROP_SCHEMAS = {"hits": (RAW_HITS, HIT_DROP_PATTERN), "sessions": (RAW_SESSIONS, SESSION_DROP_PATTERN)}

@@ -282,7 +282,3 @@ class Warehouse:
         if state is None or not state[1]:
             raise LookupError(f"raw table {name!r} has no data in {self.root}")
         return self.spark.read.parquet(*state[1].values())
-
-    def raw_segments(self, name: str) -> list[str]:
-        state = self._raw_segments(name)
-        return [] if state is None else sorted(state[1])

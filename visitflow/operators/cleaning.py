@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.flags import conversion_flag, organic_flag
 from visitflow.functions.numeric import nan_to_null
-from visitflow.operators.medians import exact_group_median
-from visitflow.operators.sizing import broadcast_if_small
+from visitflow.operators.medians import exact_group_median_bounded
+from visitflow.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from visitflow.schemas import (
     CONVERSION_ACTIONS,
     CURATED_HITS,
@@ -50,10 +50,11 @@ def impute_group_median(df: DataFrame, group: str = "event_category", value: str
     cols = df.columns
     keys = [*within, group]
     base = df.withColumn(value, nan_to_null(F.col(value)))
-    medians = broadcast_if_small(
-        exact_group_median(base, group, value, within).select(*keys, F.col("median").alias("_median")),
-        persist=False,
-    )
+    med, bound = exact_group_median_bounded(base, group, value, within)
+    med = med.select(*keys, F.col("median").alias("_median"))
+    # The median table has at most as many rows as the counted (group, value)
+    # pairs; measure it only when that bound is not already small enough.
+    medians = F.broadcast(med) if bound <= MAX_BROADCAST_ROWS else broadcast_if_small(med, persist=False)
     filled = base.join(medians, on=keys, how="left")
     return filled.select(
         *[F.coalesce(F.col(value), F.col("_median")).alias(value) if c == value else F.col(c) for c in cols]

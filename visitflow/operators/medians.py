@@ -44,6 +44,12 @@ MAX_EXACT_IN_ONE_PASS = 500_000
 
 def exact_group_median(df: DataFrame, group: str, value: str, within: Sequence[str] = (),
                        max_one_pass: int = MAX_EXACT_IN_ONE_PASS) -> DataFrame:
+    """Exact median per group; see :func:`exact_group_median_bounded`."""
+    return exact_group_median_bounded(df, group, value, within, max_one_pass)[0]
+
+
+def exact_group_median_bounded(df: DataFrame, group: str, value: str, within: Sequence[str] = (),
+                               max_one_pass: int = MAX_EXACT_IN_ONE_PASS) -> tuple[DataFrame, int]:
     """Exact median of ``value`` per non-null ``group``: the middle value, or
     the mean of the two middle values for an even count. Nulls and NaN are
     ignored; groups without values give no row.
@@ -55,6 +61,8 @@ def exact_group_median(df: DataFrame, group: str, value: str, within: Sequence[s
 
     Returns ``within`` columns, ``group``, ``n`` (values counted) and
     ``median``; ``within`` columns (such as a batch id) split the groups.
+    Also returns the number of (group, value) pairs, an upper bound on the
+    number of result rows.
     """
     counts = materialize_counted(
         _values(df, group, value, within).groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
@@ -63,8 +71,8 @@ def exact_group_median(df: DataFrame, group: str, value: str, within: Sequence[s
         med = counts.df.groupBy("g").agg(
             F.sum("c").alias("n"), F.percentile(F.col("v"), F.lit(0.5), F.col("c")).alias("median")
         )
-        return _unpack(med, group, within, "n", "median")
-    return _unpack(_ranked_median(counts.df), group, within, "n", "median")
+        return _unpack(med, group, within, "n", "median"), counts.rows
+    return _unpack(_ranked_median(counts.df), group, within, "n", "median"), counts.rows
 
 
 def _ranked_median(counts: DataFrame) -> DataFrame:

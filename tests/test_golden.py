@@ -1,4 +1,7 @@
-"""Hand-derived cases for the cleaning, drop-reading, merge and report rules."""
+"""Hand-derived cases for the cleaning, drop-reading, merge and report rules.
+
+Every row here is made up for the tests.
+"""
 
 import datetime as dt
 import json

@@ -1,4 +1,7 @@
-"""The versioned warehouse: atomic publishes, raw generations and segments."""
+"""The versioned warehouse: atomic publishes, raw generations and segments.
+
+Every row here is made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -49,3 +49,23 @@ def test_crawler_session_dedup(spark):
     assert len(got) == 401
     assert (got["crawler"].target, got["crawler"].hit_number) == (1, 2997)
     assert got["s1"].hit_number == 1
+
+
+@pytest.mark.parametrize("bound", [0, 10**9])
+def test_row_number_by_matches_window(spark, bound):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from visitflow.operators.ranking import row_number_by
+
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["big"] * 8 + ["a", "b"]), f"v{i}", rnd.randint(0, 30)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v string, n int")
+    order = [F.col("n").desc(), F.col("v").asc()]
+    got = row_number_by(df, ["g"], order, max_rows_in_task=bound)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("g", "v", "rank").collect())) == sorted(
+        map(tuple, want.select("g", "v", "rank").collect())
+    )
+    flat = row_number_by(df, [], order, max_rows_in_task=bound)
+    assert sorted(r["rank"] for r in flat.collect()) == list(range(1, 4001))

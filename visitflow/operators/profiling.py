@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.functions.numeric import round_half_even
+from visitflow.operators.ranking import row_number_by
 from visitflow.schemas import RAW_HITS, RAW_SESSIONS, ROW_ORDER
 
 _FLOATING = (T.DoubleType, T.FloatType)
@@ -131,8 +132,8 @@ def value_counts(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Da
         _pairs(df, columns).where(F.col("value").isNotNull())
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     )
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", "n", F.row_number().over(order).cast("int").alias("rank"))
+    ranked = row_number_by(counts, ["column_name"], [F.col("n").desc(), F.col("value").asc()])
+    return ranked.select("column_name", "value", "n", F.col("rank").cast("int").alias("rank"))
 
 
 # DuckDB statements of the same profiles over ga_hits and ga_sessions.

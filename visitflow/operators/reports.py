@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.numeric import guarded_ratio, pearson, round_half_even
+from visitflow.operators.ranking import row_number_by
 from visitflow.schemas import (
     CURATED_HITS,
     CURATED_SESSIONS,
@@ -182,16 +183,13 @@ def correlation_matrix(af: DataFrame, variables=CORRELATION_VARIABLES) -> DataFr
 
 
 def busiest_dates(af: DataFrame) -> DataFrame:
-    """Dates ranked by joined sessions, busiest first, ties by date.
-
-    The rank window sees one row per calendar date, so its single partition
-    is bounded by the number of days, not by the data volume.
-    """
+    """Dates ranked by joined sessions, busiest first, ties by date. The
+    ranking sees one row per date and never needs a single task for all."""
     per_day = af.where(F.col("hit_date").isNotNull()).groupBy("hit_date").agg(
         F.count(F.lit(1)).alias("sessions")
     )
-    order = Window.orderBy(F.col("sessions").desc(), F.col("hit_date").asc())
-    return per_day.select("hit_date", "sessions", F.row_number().over(order).cast("int").alias("rank"))
+    ranked = row_number_by(per_day, [], [F.col("sessions").desc(), F.col("hit_date").asc()])
+    return ranked.select("hit_date", "sessions", F.col("rank").cast("int").alias("rank"))
 
 
 def campaign_totals(af: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from visitflow.schemas import (
     CURATED_SESSIONS,
     HIT_FLAG,
     KEY,
+    RAW_HITS,
     RAW_SESSIONS,
     SESSION_FLAG,
     names,
@@ -203,15 +204,19 @@ def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFram
     """
     stored_hits = wh.read(HITS, base_version)
     stored_sessions = wh.read(SESSIONS, base_version)
-    if raw_files is not None:
-        raw_hit_files, raw_session_files, segment = raw_files
-        wh.append_raw(RAW_HIT_TABLE, ingest_hit_drops(raw_hit_files), segment)
-        wh.append_raw(RAW_SESSION_TABLE, ingest_session_drops(raw_session_files).select(*names(RAW_SESSIONS)),
-                      segment)
     hit_rows = wh.snapshot("hit_rows", ingest_hit_drops(with_batch_day(hit_files), keep=[BATCH_DAY]))
     session_rows = wh.snapshot(
         "session_rows", ingest_session_drops(with_batch_day(session_files), keep=[BATCH_DAY])
     )
+    if raw_files is not None:
+        raw_hit_files, raw_session_files, segment = raw_files
+        if raw_hit_files is hit_files and raw_session_files is session_files:
+            # Same files as the merge: append the rows already parsed above.
+            raw_hits, raw_sessions = hit_rows, session_rows
+        else:
+            raw_hits, raw_sessions = ingest_hit_drops(raw_hit_files), ingest_session_drops(raw_session_files)
+        wh.append_raw(RAW_HIT_TABLE, raw_hits.select(*names(RAW_HITS)), segment)
+        wh.append_raw(RAW_SESSION_TABLE, raw_sessions.select(*names(RAW_SESSIONS)), segment)
     hit_batch = materialize_counted(clean_hits(hit_rows, within=[BATCH_DAY]))
     session_batch = materialize_counted(clean_sessions(session_rows, order=DROP_ORDER, within=[BATCH_DAY]))
     kept = materialize_counted(

@@ -88,3 +88,19 @@ def test_glob_regex():
     assert rx.match("ga_hits_new.json") and rx.match("ga_hits_new_2024.json")
     assert not rx.match("ga_hits_new_2024.json.tmp") and not rx.match("ga_hits_new_2024.JSON")
     assert not rx.match("xga_hits_new.json")
+
+
+def test_drop_folder_reads_like_the_drop_table(spark, tmp_path):
+    from visitflow.sources.drops import ingest_hit_drops, read_drop_folder
+
+    files = jobs.hit_drops(spark, data_dir("sf0.001")).collect()
+    for f in files:
+        (tmp_path / f.file_name).write_text(f.content, encoding="utf-8")
+    (tmp_path / "ga_hits_new_extra.json.tmp").write_text(files[0].content, encoding="utf-8")
+    folder = read_drop_folder(spark, str(tmp_path), HIT_DROP_PATTERN)
+    assert sorted(r.file_name for r in folder.select("file_name").collect()) == sorted(
+        f.file_name for f in files if fnmatch.fnmatchcase(f.file_name, HIT_DROP_PATTERN)
+    )
+    got = norm_rows(tuple(r) for r in ingest_hit_drops(folder).collect())
+    want = norm_rows(tuple(r) for r in ingest_hit_drops(jobs.hit_drops(spark, data_dir("sf0.001"))).collect())
+    assert got == want

@@ -199,3 +199,15 @@ def test_propensity_scores_every_session(spark, d):
     out = jobs.conversion_propensity_job(spark, d)
     assert out.count() == jobs.analysis_frame_job(spark, d).count()
     assert out.where((F.col("propensity") < 0) | (F.col("propensity") > 1)).count() == 0
+
+
+def test_csv_typed_read_back(spark, d, tmp_path):
+    from visitflow.schemas import CURATED_HITS
+    from visitflow.sources.csv_io import export_csv, read_csv
+
+    hits = jobs.curated_hits(spark, d)
+    export_csv(hits, str(tmp_path / "h"))
+    back = read_csv(spark, str(tmp_path / "h"), schema=CURATED_HITS)
+    blank_to_null = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                     for c, t in hits.dtypes]
+    assert norm_rows(back.collect()) == norm_rows(hits.select(*blank_to_null).collect())

@@ -42,9 +42,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when the frame has at most ``max_rows`` rows; stops counting
-    early by looking at one row past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when the frame has at most ``max_rows`` rows. A plain count sends
+    one number per partition (a limit would funnel up to ``max_rows`` rows
+    from every partition into one task); callers pass materialized or small
+    derived frames, so counting them is cheap."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = True) -> DataFrame:

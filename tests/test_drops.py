@@ -104,3 +104,26 @@ def test_drop_folder_reads_like_the_drop_table(spark, tmp_path):
     got = norm_rows(tuple(r) for r in ingest_hit_drops(folder).collect())
     want = norm_rows(tuple(r) for r in ingest_hit_drops(jobs.hit_drops(spark, data_dir("sf0.001"))).collect())
     assert got == want
+
+
+def test_streamed_json_folder_appends_each_file_once(spark, tmp_path):
+    from visitflow.sources.drops import ingest_hit_drops, read_drop_folder
+    from visitflow.streaming.drops import stream_raw_append
+
+    files = jobs.hit_drops(spark, data_dir("sf0.001")).orderBy("arrived_at").collect()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sink, checkpoint = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    half = len(files) // 2
+    for f in files[:half]:
+        (landing / f.file_name).write_text(f.content, encoding="utf-8")
+    stream_raw_append(read_drop_folder(spark, str(landing), HIT_DROP_PATTERN, stream=True), sink,
+                      checkpoint).awaitTermination()
+    for f in files[half:]:
+        (landing / f.file_name).write_text(f.content, encoding="utf-8")
+    for _ in range(2):  # a restart with nothing new appends nothing
+        stream_raw_append(read_drop_folder(spark, str(landing), HIT_DROP_PATTERN, stream=True), sink,
+                          checkpoint).awaitTermination()
+    got = norm_rows(tuple(r) for r in spark.read.parquet(sink).collect())
+    want = norm_rows(tuple(r) for r in ingest_hit_drops(jobs.hit_drops(spark, data_dir("sf0.001"))).collect())
+    assert got == want

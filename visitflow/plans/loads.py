@@ -108,7 +108,8 @@ def initial_load(wh: Warehouse, raw_hits: DataFrame, raw_sessions: DataFrame, ve
 
 @dataclass
 class Increment:
-    """Frames of one merged batch; all but the merged tables are materialized."""
+    """Frames of one merged batch. Snapshots, the hit batch and the kept
+    sessions are materialized; the rest are plans over them."""
 
     hit_flags: DataFrame
     session_flags: DataFrame
@@ -148,12 +149,12 @@ def prepare_increment(wh: Warehouse, hit_files: DataFrame, session_files: DataFr
     hit_batch = materialize_counted(
         carry_flag(clean_hits(hit_rows), hit_flags, HIT_FLAG, batch_rows=n_hit_rows)
     )
-    session_batch = materialize_counted(
-        carry_flag(clean_sessions(session_rows, order=DROP_ORDER), session_flags, SESSION_FLAG,
-                   batch_rows=n_session_rows)
-    )
+    # The session batch is only consumed through the orphan filter, which is
+    # materialized; its size is bounded by the ingested session rows.
+    session_batch = carry_flag(clean_sessions(session_rows, order=DROP_ORDER), session_flags, SESSION_FLAG,
+                               batch_rows=n_session_rows)
     kept = materialize_counted(
-        sessions_with_hit(session_batch.df, stored_hits, hit_batch.df, session_rows=session_batch.rows)
+        sessions_with_hit(session_batch, stored_hits, hit_batch.df, session_rows=n_session_rows)
     )
     return Increment(
         hit_flags=hit_flags,
@@ -161,7 +162,7 @@ def prepare_increment(wh: Warehouse, hit_files: DataFrame, session_files: DataFr
         hit_rows=hit_rows,
         session_rows=session_rows,
         hit_batch=hit_batch.df,
-        session_batch=session_batch.df,
+        session_batch=session_batch,
         kept_sessions=kept.df,
         hits_merged=upsert_with_actions(stored_hits, hit_batch.df, HIT_FLAG, batch_rows=hit_batch.rows),
         sessions_merged=upsert_with_actions(stored_sessions, kept.df, SESSION_FLAG, batch_rows=kept.rows),

@@ -140,3 +140,41 @@ def test_stream_restart_matches_one_batch_fold(spark, small):
     # every file's records reached the raw hit table exactly once
     raw = wh.read_raw(loads.RAW_HIT_TABLE)
     assert raw.count() == jobs.ingest_hit_drops_job(spark, d).count()
+
+
+def test_stream_refolds_when_a_file_arrives_after_its_day(spark, small):
+    d, hits, sessions = small
+    src = tempfile.mkdtemp(prefix="drops-")
+    os.makedirs(os.path.join(src, "hits"))
+    os.makedirs(os.path.join(src, "sessions"))
+    hit_rows = hits.orderBy("arrived_at").collect()
+    late = hit_rows[0]  # the earliest day's hit file lands last
+
+    def land(kind, rows, tag):
+        df = spark.createDataFrame(rows, hits.schema)
+        df.coalesce(1).write.parquet(os.path.join(src, kind + "_staging", tag))
+        folder = os.path.join(src, kind + "_staging", tag)
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(src, kind, f"{tag}-{f}"))
+
+    land("hits", hit_rows[1:], "early")
+    land("sessions", sessions.collect(), "all")
+    wh = warehouse(spark)
+    loads.start_from(wh, jobs.table_path(d, "curated_hits"), jobs.table_path(d, "curated_sessions"))
+    checkpoint = os.path.join(wh.root, "_checkpoints", "curated")
+
+    def run():
+        h = spark.readStream.schema(hits.schema).parquet(os.path.join(src, "hits"))
+        s = spark.readStream.schema(sessions.schema).parquet(os.path.join(src, "sessions"))
+        drop_streams.stream_curated_merge(h, s, wh, checkpoint).awaitTermination()
+
+    run()
+    land("hits", [late], "late")
+    run()
+    fold = warehouse(spark)
+    loads.start_from(fold, jobs.table_path(d, "curated_hits"), jobs.table_path(d, "curated_sessions"))
+    loads.merge_drop_days(fold, hits, sessions, version=1, base_version=0)
+    assert rows_of(wh.read(loads.HITS)) == rows_of(fold.read(loads.HITS))
+    assert rows_of(wh.read(loads.SESSIONS)) == rows_of(fold.read(loads.SESSIONS))
+    assert wh.read_raw(loads.RAW_HIT_TABLE).count() == jobs.ingest_hit_drops_job(spark, d).count()

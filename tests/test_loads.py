@@ -178,3 +178,18 @@ def test_stream_refolds_when_a_file_arrives_after_its_day(spark, small):
     assert rows_of(wh.read(loads.HITS)) == rows_of(fold.read(loads.HITS))
     assert rows_of(wh.read(loads.SESSIONS)) == rows_of(fold.read(loads.SESSIONS))
     assert wh.read_raw(loads.RAW_HIT_TABLE).count() == jobs.ingest_hit_drops_job(spark, d).count()
+
+
+@pytest.mark.parametrize("bound", [0, 10**6])
+def test_fold_paths_agree(spark, small, bound):
+    from visitflow.operators.cleaning import clean_hits
+    from visitflow.operators.merge import fold_upsert
+    from visitflow.sources.drops import ingest_hit_drops
+
+    d, hits, _ = small
+    rows = ingest_hit_drops(loads.with_batch_day(hits), keep=[loads.BATCH_DAY])
+    batch = clean_hits(rows, within=[loads.BATCH_DAY])
+    stored = jobs.curated_hits(spark, d)
+    got = fold_upsert(stored, batch, "target", loads.BATCH_DAY, broadcast_rows=bound)
+    want = fold_upsert(stored, batch, "target", loads.BATCH_DAY, broadcast_rows=10**9)
+    assert rows_of(got) == rows_of(want)

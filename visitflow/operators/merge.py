@@ -181,18 +181,24 @@ def fold_upsert(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str
     first, conv = strip(F.col("_first")), strip(F.col("_conv"))
 
     inserted_row = F.when(_fold_rule(first, conv, flag), conv).otherwise(first)
-    if _small(summary, broadcast_rows, batch_rows):
-        small = F.broadcast(summary)
-        untouched = stored.join(small.select(key), on=key, how="left_anti").select(*cols)
-        matched = stored.select(key, F.struct(*cols).alias("_s")).join(small, on=key, how="inner")
-        matched_keys = F.broadcast(matched.select(key))
-        inserted = summary.join(matched_keys, on=key, how="left_anti")
-    else:
-        j = stored.select(key, F.struct(*cols).alias("_s")).join(summary, on=key, how="full_outer")
-        untouched = j.where(F.col("_first").isNull()).select(F.col("_s").alias("_r")).select(*unpack(F.col("_r")))
-        matched = j.where(F.col("_first").isNotNull() & F.col("_s").isNotNull())
-        inserted = j.where(F.col("_s").isNull())
     take = _fold_rule(F.col("_s"), conv, flag)
+    if not _small(summary, broadcast_rows, batch_rows):
+        # One pass over the full outer join resolves every key.
+        j = stored.select(key, F.struct(*cols).alias("_s")).join(summary, on=key, how="full_outer")
+        in_s, in_b = F.col("_s").isNotNull(), F.col("_first").isNotNull()
+        resolved_row = F.when(~in_b, F.col("_s")).when(~in_s, inserted_row).when(take, conv).otherwise(F.col("_s"))
+        action = (
+            F.when(~in_b, F.lit("kept")).when(~in_s, F.lit("inserted"))
+            .when(take, F.lit("updated")).otherwise(F.lit("unchanged"))
+        )
+        return j.select(resolved_row.alias("_r"), action.alias("_action")).select(
+            *unpack(F.col("_r")), "_action"
+        )
+    small = F.broadcast(summary)
+    untouched = stored.join(small.select(key), on=key, how="left_anti").select(*cols)
+    matched = stored.select(key, F.struct(*cols).alias("_s")).join(small, on=key, how="inner")
+    matched_keys = F.broadcast(matched.select(key))
+    inserted = summary.join(matched_keys, on=key, how="left_anti")
     resolved = matched.select(
         F.when(take, conv).otherwise(F.col("_s")).alias("_r"),
         F.when(take, F.lit("updated")).otherwise(F.lit("unchanged")).alias("_action"),

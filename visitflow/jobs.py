@@ -24,7 +24,7 @@ from visitflow.operators.merge import (
     sessions_with_hit,
     upsert_by_flag,
 )
-from visitflow.operators.sizing import materialize
+from visitflow.operators.sizing import materialize, materialize_counted
 from visitflow.plans import loads
 from visitflow.schemas import (
     DEFAULT_REPORT_DATE,
@@ -172,12 +172,14 @@ def _session_batch(spark, data_dir):
 
 def carry_hit_flags_job(spark, data_dir):
     """Cleaned hit batch with stored conversion flags of 1 carried over."""
-    return carry_flag(_hit_batch(spark, data_dir), curated_hits(spark, data_dir), HIT_FLAG)
+    batch = materialize_counted(_hit_batch(spark, data_dir))
+    return carry_flag(batch.df, curated_hits(spark, data_dir), HIT_FLAG, batch_rows=batch.rows)
 
 
 def carry_session_flags_job(spark, data_dir):
     """Cleaned session batch with stored organic flags of 1 carried over."""
-    return carry_flag(_session_batch(spark, data_dir), curated_sessions(spark, data_dir), SESSION_FLAG)
+    batch = materialize_counted(_session_batch(spark, data_dir))
+    return carry_flag(batch.df, curated_sessions(spark, data_dir), SESSION_FLAG, batch_rows=batch.rows)
 
 
 def merged_flags_job(spark, data_dir):

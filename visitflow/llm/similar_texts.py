@@ -12,8 +12,10 @@ as a size band needs: sets that differ in few shingles have equal segments.
   one fifth more is indexed, so similar sets share at least that many segments.
 
 Both leave no similar pair out. Documents that share too few segments with any
-other are dropped; what is left is compared exactly. Within a group of copies
-each document is first compared with the smallest one that shares a segment,
+other are dropped, and the most frequent segments, such as those of passages
+that many documents quote, are left out as far as the margin allows. What is
+left is compared exactly. Within a group of copies
+each document is first compared with the one that shares most,
 and then only with documents that are not yet in the same component."""
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.common import connected_components, mixed, word_hashes
@@ -74,14 +76,18 @@ def segment_signatures(shingles: np.ndarray) -> np.ndarray:
             largest = int(2.5 * start)
             if start < LARGE:
                 # each segment takes up to one difference, two of them break it
-                count = (2 * largest // 9 + 2) // 2
+                count = (2 * largest // 9 + 2) // 2 + 1
                 number, starts = _segments(shingles, count)
                 scrambled = mixed(shingles + np.uint64(start))
                 sums = np.zeros(count, dtype=np.uint64)
                 sums[number.astype(np.int64)] = np.add.reduceat(scrambled, starts)
-                of = np.repeat(number, np.diff(np.append(starts, n)))
-                whole = mixed(sums + np.arange(count, dtype=np.uint64) * np.uint64(977))
-                without = mixed(sums[of.astype(np.int64)] - scrambled + of * np.uint64(977))
+                sizes = np.diff(np.append(starts, n))
+                of = np.repeat(number, sizes)
+                whole = mixed(sums + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(977 * start))
+                without = mixed(sums[of.astype(np.int64)] - scrambled + (of + np.uint64(1)) * np.uint64(977 * start))
+                if 2 * (sizes > 1).sum() + (sizes == 1).sum() > n // 4:
+                    # enough segments hold shingles, so nobody need be met in an empty one
+                    whole, without = whole[number.astype(np.int64)], without[np.repeat(sizes, sizes) > 1]
                 found.append(np.unique(np.concatenate([whole, without])) | np.uint64(1))
             else:
                 # so many that enough segments are not empty
@@ -108,8 +114,9 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def shared_segments(docs: DataFrame) -> DataFrame:
-    """Distinct sets that may be similar to another: ``key`` and ``segments``,
-    the signatures that they share.
+    """Distinct sets that may be similar to another: ``key``, size ``n``,
+    ``segments``, signatures of which similar sets have one in common at least,
+    and ``weight``, how many sets its signatures are shared with in all.
 
     Signatures are dealt by their value. Tasks send them packed, without the
     repeats of equal sets; a collision can only add a comparison."""
@@ -161,20 +168,33 @@ def shared_segments(docs: DataFrame) -> DataFrame:
         order = order[np.append(again, False) | np.append(False, again)]
         rows = pd.DataFrame({"segment": signatures[order].astype(np.int64), "key": owners[order], "n": sizes[order]}).drop_duplicates()
         rows = rows[rows.duplicated("segment", keep=False)].sort_values("key", kind="stable")
-        rows["segment"] += int(group["deal"].iloc[0]) << 32
+        # frequent segments get larger numbers
+        holders = rows.groupby("segment")["key"].transform("size").to_numpy()
+        rows["segment"] += (int(group["deal"].iloc[0]) << 32) + ((np.log2(holders) * 40).astype(np.int64) << 52)
         found = np.flatnonzero(np.append(True, np.diff(rows["key"].to_numpy()) != 0)) if len(rows) else []
         return pd.DataFrame({
             "key": rows["key"].to_numpy()[found], "n": rows["n"].to_numpy()[found].astype(np.int64),
+            "weight": np.add.reduceat(holders, found) if len(found) else [],
             "segments": np.split(rows["segment"].to_numpy(), found[1:]) if len(found) else [],
         })
 
     packed = docs.select("text").mapInPandas(index, "deal int, signatures binary, places binary, keys binary, sizes binary")
-    met = packed.groupBy("deal").applyInPandas(meet, "key long, n long, segments array<long>")
-    every = met.groupBy("key", "n").agg(F.flatten(F.collect_list("segments")).alias("segments"))
+    met = packed.groupBy("deal").applyInPandas(meet, "key long, n long, weight long, segments array<long>")
+    every = met.groupBy("key", "n").agg(
+        F.sum("weight").alias("weight"), F.flatten(F.collect_list("segments")).alias("segments")
+    )
+    small = F.filter("segments", lambda s: s.bitwiseAND(F.lit(1)) == 1)
+    large = F.array_sort(F.filter("segments", lambda s: s.bitwiseAND(F.lit(1)) == 0))
     # a partner may be a fifth smaller, and its margin counts then
-    least = F.floor(F.lit(MARGIN * 0.8) * F.col("n"))
-    small = F.exists("segments", lambda s: s.bitwiseAND(F.lit(1)) == 1)
-    return every.where(small | (F.size("segments") >= least)).select("key", "segments")
+    common = F.greatest(F.floor(F.lit(MARGIN * 0.8) * F.col("n")), F.lit(1)).cast("int")
+    # sets with so many in common meet in all but that many of the rarest ones
+    rarest = F.slice(large, F.lit(1), F.greatest(F.size(large) - common + 1, F.lit(0)))
+    return every.select("key", "n", "weight", F.concat(small, rarest).alias("segments")).where(F.size("segments") > 0)
+
+
+def _sizes_fit(n: str, m: str, percent: int) -> Column:
+    """Whether sets of these sizes can have the similarity at all."""
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,18 +204,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     @F.pandas_udf("boolean")
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:
         def one(p: bytes, q: bytes) -> bool:
-            p, q = np.frombuffer(p, "<u8"), np.frombuffer(q, "<u8")
-            both = np.sort(np.concatenate([p, q]))
-            common = int((both[1:] == both[:-1]).sum())
+            both = np.sort(np.concatenate([np.frombuffer(p, "<u8"), np.frombuffer(q, "<u8")]), kind="stable")
+            common = int(np.count_nonzero(both[1:] == both[:-1]))
             return 100 * common >= percent * (len(both) - common)
 
         return pd.Series([one(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    first = sets.select(F.col("key").alias("a"), F.col("shingles").alias("_x"), F.col("n").alias("_n"))
-    second = sets.select(F.col("key").alias("b"), F.col("shingles").alias("_y"), F.col("n").alias("_m"))
-    sizes = pairs.join(first.select("a", "_n"), "a").join(second.select("b", "_m"), "b")
-    possible = sizes.where(100 * F.least("_n", "_m") >= percent * F.greatest("_n", "_m")).select("a", "b")
-    return possible.join(second.drop("_m"), "b").join(first.drop("_n"), "a").where(alike("_x", "_y")).select("a", "b")
+    first = sets.select(F.col("key").alias("a"), F.col("shingles").alias("_x"))
+    second = sets.select(F.col("key").alias("b"), F.col("shingles").alias("_y"))
+    return pairs.join(second, "b").join(first, "a").where(alike("_x", "_y")).select("a", "b")
 
 
 def group_similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -222,20 +239,22 @@ def group_similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     texts = docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id").select("key", "text")
     sets = materialize(texts.mapInPandas(fetch, "key long, n long, shingles binary").dropDuplicates(["key"]))
-    members = materialize(near.select("key", F.explode("segments").alias("segment")))
-    smallest = members.groupBy("segment").agg(F.min("key").alias("a"))
-    stars = members.join(smallest, "segment").where("key <> a").select("a", F.col("key").alias("b")).distinct()
-    links = materialize(_similar(stars, sets, percent))
-    tied = connected_components(links)
+    members = materialize(near.select("key", "n", "weight", F.explode("segments").alias("segment")))
+    # the set that shares most is likely the original of a group of copies
+    central = members.groupBy("segment").agg(F.max(F.struct("weight", "key", "n")).alias("_c"))
+    stars = materialize(members.join(central, "segment").where(
+        (F.col("key") != F.col("_c.key")) & _sizes_fit("n", "_c.n", percent)
+    ).select(F.least("key", "_c.key").alias("a"), F.greatest("key", "_c.key").alias("b")).distinct())
+    tied = connected_components(_similar(stars, sets, percent))
     # what shares a segment and is not tied yet
     placed = members.join(tied.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    mixed_segments = placed.groupBy("segment").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    open_rows = materialize(placed.join(mixed_segments.select("segment"), "segment"))
-    other = open_rows.select("segment", F.col("key").alias("b"), F.col("component").alias("_other"))
-    rest = open_rows.withColumnRenamed("key", "a").join(other, "segment").where("component < _other").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct().join(stars, ["a", "b"], "left_anti")
-    late = _similar(rest, sets, percent)
+    unequal = placed.groupBy("segment").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    open_rows = materialize(placed.join(unequal.select("segment"), "segment").select("segment", "key", "n", "component"))
+    other = open_rows.select("segment", F.col("key").alias("b"), F.col("n").alias("_n"), F.col("component").alias("_other"))
+    rest = open_rows.withColumnRenamed("key", "a").join(other, "segment").where(
+        (F.col("component") < F.col("_other")) & _sizes_fit("n", "_n", percent)
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    late = _similar(rest.join(stars, ["a", "b"], "left_anti"), sets, percent)
     groups = connected_components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
     placed_docs = measured.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("_group", F.coalesce("component", "key"))
     lowest = placed_docs.where("n_shingles > 0").groupBy("_group").agg(F.min("doc_id").alias("_lowest"))

@@ -31,9 +31,10 @@ FAMILIES = {
 }
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNDETERMINED = "und"
-SIZE = 1 << 13
-# Labelled documents of each language used for training, and characters of each.
-MAX_LABELLED = 1_500
+SIZE = 1 << 12
+# Labelled documents used for training, shared out among the languages, and
+# characters of each.
+MAX_LABELLED = 5_000
 MAX_TEXT = 4_000
 
 
@@ -131,7 +132,7 @@ def train_languages(x: np.ndarray, lang: np.ndarray) -> LanguageModel:
         y = np.where(first, 1.0, -1.0)
         weight = np.where(first, 0.5 / max(first.mean(), 1e-9), 0.5 / max(1 - first.mean(), 1e-9))
         w = train_svm(x[rows], y, weight)
-        scale = np.abs(np.hstack([x[rows], np.ones((len(rows), 1))]) @ w).mean()
+        scale = np.abs(x[rows] @ w[:-1].astype(x.dtype) + w[-1]).mean()
         return (w / max(scale, 1e-12)).astype(np.float32)
 
     family = np.array([FAMILY.get(code.lower()[:2], code) for code in lang], dtype=object)
@@ -148,18 +149,19 @@ def train_languages(x: np.ndarray, lang: np.ndarray) -> LanguageModel:
 def fit_languages(examples: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageModel:
     """Train on ``text`` and ``lang``; rows without either are left out.
 
-    At most ``max_labelled`` documents of each language are used, the first by
-    a hash of the text, and ``MAX_TEXT`` characters of each; prediction reads
-    whole texts."""
+    At most ``max_labelled`` documents are used, equally many of each language,
+    the first by a hash of the text, and ``MAX_TEXT`` characters of each;
+    prediction reads whole texts."""
     labelled = examples.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("h"), "text")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    each = max(1, max_labelled // max(1, sizes.count()))
     # thin out first, so that a frequent language is not ordered in one task
-    share = F.least(F.lit(1.0), 2.0 * max_labelled / F.col("n"))
+    share = F.least(F.lit(1.0), 2.0 * each / F.col("n"))
     thin = labelled.join(F.broadcast(sizes), "lang").where(F.pmod("h", F.lit(1 << 20)) / F.lit(float(1 << 20)) <= share)
     first = Window.partitionBy("lang").orderBy("h")
     rows = thin.select("lang", "h", F.substring("text", 1, MAX_TEXT).alias("text")).withColumn(
         "_nth", F.row_number().over(first)
-    ).where(F.col("_nth") <= max_labelled)
+    ).where(F.col("_nth") <= each)
     got = rows.select("lang", "text").toPandas()
     profiles = [letter_profile(t) for t in got["text"]]
     kept = [i for i, p in enumerate(profiles) if p is not None]

@@ -8,7 +8,7 @@ from visitflow import jobs
 from visitflow.functions.names import glob_to_java_regex
 from visitflow.schemas import HIT_DROP_PATTERN, RAW_HITS, RAW_SESSIONS, SESSION_DROP_PATTERN
 
-from conftest import data_dir, norm_rows
+from table_checks import data_dir, norm_rows
 
 import fnmatch
 import re

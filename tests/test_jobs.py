@@ -10,7 +10,7 @@ from visitflow import jobs
 from visitflow.operators import cleaning
 from visitflow.schemas import HIT_DROP_PATTERN, RAW_HITS, RAW_SESSIONS
 
-from conftest import assert_same_rows, data_dir, duck, norm_rows
+from table_checks import assert_same_rows, data_dir, duck, norm_rows
 
 SF = "sf0.01"
 

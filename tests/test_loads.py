@@ -12,7 +12,7 @@ from visitflow.plans import loads
 from visitflow.sources.warehouse import Warehouse
 from visitflow.streaming import drops as drop_streams
 
-from conftest import data_dir, norm_rows
+from table_checks import data_dir, norm_rows
 
 
 def rows_of(df):

@@ -5,7 +5,7 @@ import pytest
 from visitflow import jobs
 from visitflow.operators import cleaning, merge, profiling, reports
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 
 CASES = {
     "clean_hits": (jobs.clean_hits_job, cleaning.CLEAN_HITS_SQL),

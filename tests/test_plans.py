@@ -5,7 +5,7 @@ import pytest
 
 from visitflow import jobs
 
-from conftest import data_dir
+from table_checks import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 

@@ -3,6 +3,8 @@
 Every row here is made up for the tests.
 """
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from visitflow.plans import loads
 from visitflow.sources.directory import directory_load
 from visitflow.sources.warehouse import Warehouse
 
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def test_failed_validation_publishes_nothing(spark, tmp_path):
@@ -57,8 +59,8 @@ def test_raw_segments_append_once_and_replace_starts_over(spark, tmp_path):
 def test_directory_load_registers_tables(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     d = data_dir("sf0.001")
-    out = {r.table_name: r for r in directory_load(spark, d, wh, ["ga_*.parquet", "curated_*.parquet"]).collect()}
-    assert set(out) == {"table_ga_hits", "table_ga_sessions", "table_curated_hits", "table_curated_sessions"}
+    out = {r.table_name: r for r in directory_load(spark, d, wh).collect()}
+    assert set(out) == {f"table_{x.split('.')[0]}" for x in os.listdir(d)}
     assert out["table_ga_hits"].n_rows == jobs.raw_hits(spark, d).count()
     assert out["table_curated_sessions"].keyed and not out["table_ga_sessions"].keyed
     assert wh.read(loads.SESSIONS).count() == jobs.curated_sessions(spark, d).count()

@@ -17,6 +17,16 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+DECIMAL_TEXT = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
+
+def decimal_text(c: Column | str) -> Column:
+    """The text where it is a decimal number, else null. A cast alone would also
+    read ``12d``, ``0x1p3``, ``NaN`` and ``Infinity``."""
+    col = _c(c)
+    return F.when(col.rlike(DECIMAL_TEXT), col)
+
+
 def round_half_even(c: Column | str, digits: int = 2) -> Column:
     """Round like numpy.round: scale, round half to even with rint, unscale."""
     scale = float(10 ** digits)
@@ -37,11 +47,13 @@ def pearson(y: Column | str, x: Column | str) -> Column:
 
     Null when fewer than two such rows exist or either variable is constant on
     them; clamped to [-1, 1] against rounding. Built from the regr_*
-    aggregates, which skip incomplete pairs and never divide by zero.
+    aggregates, which skip incomplete pairs. Merging partial results leaves a
+    tiny variance in a constant, so its extremes tell whether it varies.
     """
     yc, xc = _c(y), _c(x)
+    varies = lambda c: F.min(F.when(yc.isNotNull() & xc.isNotNull(), c)) < F.max(F.when(yc.isNotNull() & xc.isNotNull(), c))
     sxy = F.regr_sxy(yc, xc)
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
-    r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    within = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+    return F.when(varies(xc) & varies(yc) & (sxx > 0) & (syy > 0), within)

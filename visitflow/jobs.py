@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from visitflow.functions.storage import coarse_storage_types
-from visitflow.operators import profiling, reports
+from visitflow.operators import monitoring, profiling, reports
 from visitflow.operators.cleaning import clean_hits, clean_sessions, device_os_lookup
 from visitflow.operators.medians import approx_group_median
 from visitflow.operators.merge import (
@@ -129,10 +129,37 @@ def drop_file_audit_job(spark, data_dir):
     )
 
 
+def late_drop_records_job(spark, data_dir, max_days=7):
+    """Per drop file: how many records are dated long before its arrival."""
+    hits, sessions, keep = hit_drops(spark, data_dir), session_drops(spark, data_dir), ("file_name", "arrived_at")
+    return monitoring.late_records(hits, ingest_hit_drops(hits, keep=keep), "hit_date", "hits", max_days).unionByName(
+        monitoring.late_records(sessions, ingest_session_drops(sessions, keep=keep), "visit_date", "sessions", max_days)
+    )
+
+
+def resent_drop_files_job(spark, data_dir):
+    """Drop files that were sent again under a new name."""
+    hits, sessions = hit_drops(spark, data_dir), session_drops(spark, data_dir)
+    return monitoring.resent_files(ingest_hit_drops(hits, keep=("file_name",)), hits, "hits").unionByName(
+        monitoring.resent_files(ingest_session_drops(sessions, keep=("file_name",)), sessions, "sessions")
+    )
+
+
+def crawler_sessions_job(spark, data_dir, factor=20.0):
+    """Sessions with far more hits, or hits per minute, than the rest."""
+    return monitoring.crawler_sessions(raw_hits(spark, data_dir), factor)
+
+
+def raw_hits_warehouse(spark, data_dir, prefix="warehouse"):
+    """A fresh warehouse whose raw hit table is the history export, in place."""
+    wh = new_warehouse(spark, prefix)
+    wh.register_raw(loads.RAW_HIT_TABLE, table_path(data_dir, "ga_hits"))
+    return wh
+
+
 def append_raw_hits_job(spark, data_dir):
     """The raw hit table after appending the drop records to the history rows."""
-    wh = new_warehouse(spark)
-    wh.replace_raw(loads.RAW_HIT_TABLE, raw_hits(spark, data_dir), 0)
+    wh = raw_hits_warehouse(spark, data_dir)
     wh.append_raw(loads.RAW_HIT_TABLE, ingest_hit_drops(hit_drops(spark, data_dir)), "drops")
     return wh.read_raw(loads.RAW_HIT_TABLE)
 
@@ -258,9 +285,10 @@ def backfill_from_drops_job(spark, data_dir):
                                      publish_each_day=True)
 
 
-def export_curated_csv_job(spark, data_dir):
-    """Both curated tables exported as headered CSV; the hits export read back."""
-    out = fresh_folder(spark, "export")
+def export_curated_csv_job(spark, data_dir, folder=None):
+    """Both curated tables exported as headered CSV into ``folder`` (by default
+    a fresh one); the hits export read back."""
+    out = folder or fresh_folder(spark, "export")
     hits_dir, sessions_dir = f"{out}/curated_hits", f"{out}/curated_sessions"
     csv_io.export_csv(curated_hits(spark, data_dir), hits_dir)
     csv_io.export_csv(curated_sessions(spark, data_dir), sessions_dir)
@@ -376,8 +404,7 @@ def campaign_totals_job(spark, data_dir):
 
 def campaign_report_from_raw_job(spark, data_dir):
     """The daily campaign report straight from the raw history export."""
-    hits = materialize(clean_hits(raw_hits(spark, data_dir)))
-    sessions = clean_sessions(raw_sessions(spark, data_dir)).join(hits.select(KEY), on=KEY, how="left_semi")
+    hits, sessions = clean_hits(raw_hits(spark, data_dir)), clean_sessions(raw_sessions(spark, data_dir))
     return reports.campaign_report(reports.analysis_frame(hits, sessions))
 
 
@@ -389,30 +416,28 @@ def conversion_propensity_job(spark, data_dir):
 
 
 def directory_load_job(spark, data_dir):
-    """Load the project's tables of a folder into a fresh warehouse, keyed
-    tables through the key check; one row per loaded table."""
+    """Load every table of a folder into a fresh warehouse, keyed tables
+    through the key check; one row per loaded table."""
     from visitflow.sources.directory import directory_load
 
-    wh = new_warehouse(spark)
-    return directory_load(spark, data_dir, wh, ["ga_*.parquet", "curated_*.parquet"])
+    return directory_load(spark, data_dir, new_warehouse(spark))
 
 
 # -- streams -----------------------------------------------------------------
 def stream_raw_append_job(spark, data_dir):
-    """Raw hits after streaming every hit drop file's records in exactly once."""
-    wh = new_warehouse(spark, "stream-raw")
-    sink, checkpoint = f"{wh.root}/raw_hits_stream", f"{wh.root}/_checkpoints/raw_hits"
-    files = drop_streams.read_drop_stream(spark, data_dir, "hit_drops.parquet")
-    q = drop_streams.stream_raw_append(files, sink, checkpoint)
-    q.awaitTermination()
-    return raw_hits(spark, data_dir).unionByName(spark.read.parquet(sink))
+    """The raw hit table after streaming every hit drop file's records into it
+    exactly once."""
+    wh = raw_hits_warehouse(spark, data_dir, "stream-raw")
+    files = drop_streams.read_drop_stream(spark, table_path(data_dir, "hit_drops"))
+    drop_streams.stream_into_raw_table(files, wh, loads.RAW_HIT_TABLE, f"{wh.root}/_checkpoints/raw_hits").awaitTermination()
+    return wh.read_raw(loads.RAW_HIT_TABLE)
 
 
 def stream_incremental_upsert_job(spark, data_dir):
     """Curated sessions after streaming all drop files in, day by day."""
     wh = stored_warehouse(spark, data_dir)
-    hits = drop_streams.read_drop_stream(spark, data_dir, "hit_drops.parquet")
-    sessions = drop_streams.read_drop_stream(spark, data_dir, "session_drops.parquet")
+    hits = drop_streams.read_drop_stream(spark, table_path(data_dir, "hit_drops"))
+    sessions = drop_streams.read_drop_stream(spark, table_path(data_dir, "session_drops"))
     q = drop_streams.stream_curated_merge(hits, sessions, wh, f"{wh.root}/_checkpoints/curated")
     q.awaitTermination()
     return wh.read(loads.SESSIONS)

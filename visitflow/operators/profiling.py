@@ -92,8 +92,11 @@ def column_cardinality(df: DataFrame, table_name: str, exclude: Sequence[str] =
     """Distinct values per column, counting null (and NaN) as one value."""
     cols = profiled_columns(df, exclude)
     distinct = _pairs(df, cols).distinct()
-    return distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")).select(
-        F.lit(table_name).alias("table_name"), "column_name", "n_distinct"
+    counts = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    # an empty table has no cells, but its columns are reported all the same
+    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return listed.join(counts, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", F.coalesce("n_distinct", F.lit(0).cast("bigint")).alias("n_distinct")
     )
 
 

@@ -15,7 +15,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.functions.numeric import guarded_ratio, pearson, round_half_even
+from visitflow.functions.numeric import decimal_text, guarded_ratio, nan_to_null, pearson, round_half_even
 from visitflow.operators.ranking import row_number_by
 from visitflow.schemas import (
     CURATED_HITS,
@@ -168,10 +168,13 @@ def correlation_matrix(af: DataFrame, variables=CORRELATION_VARIABLES) -> DataFr
     One aggregation computes each unordered pair once; the diagonal is 1.0
     wherever the variable varies. client_id is read as a decimal number.
     """
-    vals = af.select(*[F.col(v).try_cast("double").alias(v) for v in variables])
+    text = {f.name for f in af.schema.fields if f.dataType.typeName() == "string"}
+    vals = af.select(*[
+        nan_to_null((decimal_text(v) if v in text else F.col(v)).try_cast("double")).alias(v) for v in variables
+    ])
     aggs = []
     for i, x in enumerate(variables):
-        aggs.append(F.when(F.regr_sxx(F.col(x), F.col(x)) > 0, F.lit(1.0)).alias(f"{x}|{x}"))
+        aggs.append(F.when(F.min(x) < F.max(x), F.lit(1.0)).alias(f"{x}|{x}"))
         for y in variables[i + 1:]:
             aggs.append(pearson(F.col(y), F.col(x)).alias(f"{x}|{y}"))
     wide = vals.agg(*aggs)

@@ -1,16 +1,16 @@
-"""Load every file of a folder into a warehouse table named after it.
+"""Load every table of a folder into a warehouse table named after it.
 
-Files are found with a Spark listing (the binary-file source, reading only
-paths and sizes) and selected by shell patterns. Each becomes
-``table_<name before the first dot>``. Files named ``curated_hits*`` and
+A table is a file or a folder of part files directly in the folder. Tables are
+found with a Spark listing (the binary-file source, reading only paths). Each
+becomes ``table_<name before the first dot>``. ``curated_hits*`` and
 ``curated_sessions*`` hold the keyed tables: they are loaded together through
 the key check, hits before sessions, and published both or neither; every
-other file replaces a raw table as it is.
+other one replaces a raw table as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,14 @@ from visitflow.sources.warehouse import Warehouse
 KEYED = {"curated_hits": HITS, "curated_sessions": SESSIONS}
 
 
-def list_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> list[tuple[str, str]]:
-    """(path, file name) of the files directly in ``folder`` matching any
-    pattern, sorted by name. Only the listing reaches the driver."""
-    found = []
-    for pattern in patterns:
-        listing = (
-            spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-            .select("path", F.element_at(F.split("path", "/"), -1).alias("name"))
-        )
-        found.extend((r.path, r.name) for r in listing.collect())
-    return sorted(set(found), key=lambda x: x[1])
+def list_tables(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(path, name) of the files and table folders directly in ``folder``,
+    sorted by name. Only their names reach the driver."""
+    place = re.compile("^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
+    inside = place.sub("", folder).rstrip("/") + "/"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    name = F.element_at(F.split(F.substring_index("path", inside, -1), "/"), 1)
+    return [(f"{folder.rstrip('/')}/{r.name}", r.name) for r in listing.select(name.alias("name")).distinct().orderBy("name").collect()]
 
 
 def _reader(spark: SparkSession, path: str) -> DataFrame:
@@ -42,11 +39,10 @@ def _reader(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def directory_load(spark: SparkSession, folder: str, wh: Warehouse, patterns: Sequence[str],
-                   version: int = 0) -> DataFrame:
-    """Load the matching files of ``folder`` into ``wh``; return one row per
-    loaded table: table_name, source file, keyed flag and row count."""
-    files = list_files(spark, folder, patterns)
+def directory_load(spark: SparkSession, folder: str, wh: Warehouse, version: int = 0) -> DataFrame:
+    """Load every table of ``folder`` into ``wh``; return one row per loaded
+    table: table_name, source file, keyed flag and row count."""
+    files = list_tables(spark, folder)
     keyed = {}
     loaded = []
     for path, name in files:

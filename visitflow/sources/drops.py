@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.functions.names import glob_matches
+from visitflow.functions.numeric import decimal_text
 from visitflow.schemas import (
     HIT_DROP_PATTERN,
     RAW_HITS,
@@ -28,14 +29,17 @@ from visitflow.schemas import (
     names,
 )
 
-ENVELOPE = "map<string,array<string>>"
+ENVELOPE = "document map<string,array<string>>, after int"
 
 
 def _envelope(content: Column) -> Column:
     """Parse the document; a malformed one fails the job, as does a date
-    whose value is not an array."""
-    m = F.from_json(content, ENVELOPE, {"mode": "FAILFAST"})
-    bad = m.isNull() | F.exists(F.map_values(m), lambda a: a.isNull())
+    whose value is not an array. The parser stops where the document ends, so
+    a field put after it is only found when no other text follows."""
+    wrapped = F.concat(F.lit('{"document":'), content, F.lit(',"after":1}'))
+    parsed = F.from_json(wrapped, ENVELOPE, {"mode": "FAILFAST"})
+    m = parsed["document"]
+    bad = m.isNull() | parsed["after"].isNull() | F.exists(F.map_values(m), lambda a: a.isNull())
     return F.when(bad, F.raise_error(F.lit("drop file is not a date-keyed JSON object of arrays"))).otherwise(m)
 
 
@@ -73,6 +77,8 @@ def _typed(field: T.StructField, text: Column) -> Column:
     t = field.dataType
     if isinstance(t, T.StringType):
         return text.alias(field.name)
+    if isinstance(t, T.NumericType):
+        text = decimal_text(text)
     if isinstance(t, (T.IntegerType, T.LongType)):
         as_double = text.try_cast("double")
         integral = F.when(as_double == F.floor(as_double), as_double.try_cast(t))

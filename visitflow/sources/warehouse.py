@@ -104,7 +104,9 @@ class Warehouse:
         # Bucketed files are only written through a catalog table; this one is
         # external and dropped right away (its files stay).
         tmp = f"visitflow_write_{uuid.uuid4().hex}"
-        (df.write.bucketBy(self.buckets, self.bucket_key).sortBy(self.bucket_key)
+        # one task per bucket, or every task would write a file for each
+        clustered = df.repartition(self.buckets, self.bucket_key)
+        (clustered.write.bucketBy(self.buckets, self.bucket_key).sortBy(self.bucket_key)
          .option("path", path).format("parquet").saveAsTable(tmp))
         self.spark.sql(f"DROP TABLE IF EXISTS {tmp}")
         return self.buckets
@@ -196,7 +198,7 @@ class Warehouse:
         rows = []
         for name, df in tables.items():
             path = self._fresh(name, "daily")
-            df.write.partitionBy(day_col).parquet(path)
+            df.hint("rebalance", day_col).write.partitionBy(day_col).parquet(path)
             try:
                 present = {r[0] for r in self.spark.read.parquet(path).select(day_col).distinct().collect()}
             except AnalysisException:
@@ -250,6 +252,11 @@ class Warehouse:
         self._publish_entries([(name, "raw", generation, "history", path)])
         return path
 
+    def register_raw(self, name: str, path: str, generation: int = 0) -> None:
+        """Start a generation of a raw table with existing Parquet files, which
+        stay where they are."""
+        self._publish_entries([(name, "raw", generation, "history", path)])
+
     def append_raw(self, name: str, df: DataFrame, segment: str) -> str | None:
         """Append ``df`` as a new named segment of the current generation,
         without touching existing segments. Returns None when the segment was

@@ -44,6 +44,18 @@ def stream_raw_append(hit_files: DataFrame, sink_path: str, checkpoint: str, ava
     return writer.start(sink_path)
 
 
+def stream_into_raw_table(hit_files: DataFrame, wh: Warehouse, table: str, checkpoint: str, available_now: bool = True):
+    """Start appending the valid records of arriving hit drop files to a raw
+    table of ``wh``. Each micro-batch is a segment named by its id, so a batch
+    that is repeated after a stop adds nothing. Returns the started query."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        wh.append_raw(table, ingest_hit_drops(batch), f"stream-{batch_id:010d}")
+
+    writer = hit_files.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def _merge_batch(wh: Warehouse):
     def run(batch: DataFrame, batch_id: int) -> None:
         segment = f"b{batch_id:010d}"
@@ -100,11 +112,11 @@ def stream_curated_merge(hit_files: DataFrame, session_files: DataFrame, wh: War
     return writer.start()
 
 
-def read_drop_stream(spark: SparkSession, folder: str, file_glob: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming frame of drop files stored as Parquet rows (one row per
-    drop file) in the files of ``folder`` whose names match ``file_glob``."""
-    r = spark.readStream.schema(DROP_FILES).option("pathGlobFilter", file_glob)
+def read_drop_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming frame of drop files stored as Parquet rows (one row per drop
+    file). ``table`` is a Parquet file or a folder of them."""
+    r = spark.readStream.schema(DROP_FILES)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # a stream takes a plain path for a folder; a pattern may name a file too
+    return r.parquet(f"{table[:-1]}[{table[-1]}]")

@@ -56,12 +56,14 @@ class SparseWeights:
 
 
 def train_ftrl(features: list[np.ndarray], labels: np.ndarray, passes: int = 4, alpha: float = 0.3, beta: float = 1.0,
-               l1: float = 2.0, l2: float = 0.5) -> SparseWeights:
+               l1: float | None = None, l2: float = 0.5) -> SparseWeights:
     """Logistic regression on binary features by FTRL-proximal.
 
     z and n hold the shifted gradient sum and the squared gradient sum of each
-    coordinate; a weight is zero while |z| is within ``l1``. The bias, in the
-    last place, is not regularized."""
+    coordinate; a weight is zero while |z| is within ``l1``. What chance adds up
+    grows with the number of examples, and so does ``l1`` unless given. The
+    bias, in the last place, is not regularized."""
+    l1 = 0.5 + len(labels) / 700 if l1 is None else l1
     size = 1 << BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     rate = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))

@@ -15,8 +15,9 @@ Both leave no similar pair out. Documents that share too few segments with any
 other are dropped, and the most frequent segments, such as those of passages
 that many documents quote, are left out as far as the margin allows. What is
 left is compared exactly. Within a group of copies
-each document is first compared with the one that shares most,
-and then only with documents that are not yet in the same component."""
+each document is first compared with the central one, which shares most. Those
+that are not similar to it are then compared with documents of other components,
+but only where both differ from the central one in the same shingles."""
 
 from __future__ import annotations
 
@@ -215,6 +216,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(second, "b").join(first, "a").where(alike("_x", "_y")).select("a", "b")
 
 
+def _changes(versions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """In which shingles sets differ from a central one.
+
+    ``versions`` has ``key``, ``center`` and other columns, which are kept.
+    Adds the set's size ``n``, ``linked``, whether it is similar to the center,
+    ``size``, how many shingles only one of the two holds, and ``changes``, the
+    first of these in an order that all versions follow: what the center lacks
+    comes first, as few versions share it.
+
+    Similar sets of size n and m differ in a ninth of n + m at most, which is a
+    fourth of n. So one that is far from the center shares all its changes but
+    n / 4 with each similar set, and one that is linked with the center shares
+    over four ninths of them with each similar set that is not. The first
+    change that they share is thus among those kept."""
+
+    @F.pandas_udf("array<long>")
+    def differing(x: pd.Series, y: pd.Series) -> pd.Series:
+        def one(p: bytes, q: bytes) -> np.ndarray:
+            mine, center = np.frombuffer(p, "<u8"), np.frombuffer(q, "<u8")
+            added, removed = np.setdiff1d(mine, center, True), np.setdiff1d(center, mine, True)
+            size, both = len(added) + len(removed), len(mine) + len(center)
+            linked = 100 * (both - size) >= percent * (both + size)
+            kept = size - size * 4 // 9 if linked else len(mine) // 4 + 1
+            return np.concatenate([[linked, size], added.view("<i8"), removed.view("<i8")])[: kept + 2].astype(np.int64)
+
+        return pd.Series([one(p, q) for p, q in zip(x, y)])
+
+    own = sets.select("key", "n", F.col("shingles").alias("_x"))
+    central = sets.select(F.col("key").alias("center"), F.col("shingles").alias("_y"))
+    found = versions.join(central, "center").join(own, "key").withColumn("_d", differing("_x", "_y"))
+    return found.select(
+        *versions.columns, "n", (F.col("_d")[0] == 1).alias("linked"), F.col("_d")[1].alias("size"), F.slice("_d", 3, F.size("_d")).alias("changes")
+    )
+
+
+def _pairs_by_changes(versions: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that may be similar, at least one
+    of them not linked with their center. The first change that two similar
+    sets share is followed by enough others in both."""
+    rows = materialize(versions.select(
+        "center", "key", "n", "component", "linked", "size", F.posexplode("changes").alias("_at", "change")
+    ).withColumn("left", F.col("size") - F.col("_at")).drop("_at"))
+    other = rows.select("center", "change", *[F.col(c).alias(f"_{c}") for c in ("key", "n", "size", "left", "component")])
+    enough = 2 * (100 + percent) * F.least("left", "_left") >= (
+        (100 + percent) * (F.col("size") + F.col("_size")) - (100 - percent) * (F.col("n") + F.col("_n"))
+    )
+    return rows.where("not linked").join(other, ["center", "change"]).where(
+        (F.col("component") != F.col("_component")) & _sizes_fit("n", "_n", percent) & enough
+    ).select(F.least("key", "_key").alias("a"), F.greatest("key", "_key").alias("b")).distinct()
+
+
 def group_similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Components of documents that link by similarity.
 
@@ -242,19 +294,22 @@ def group_similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = materialize(near.select("key", "n", "weight", F.explode("segments").alias("segment")))
     # the set that shares most is likely the original of a group of copies
     central = members.groupBy("segment").agg(F.max(F.struct("weight", "key", "n")).alias("_c"))
-    stars = materialize(members.join(central, "segment").where(
-        (F.col("key") != F.col("_c.key")) & _sizes_fit("n", "_c.n", percent)
-    ).select(F.least("key", "_c.key").alias("a"), F.greatest("key", "_c.key").alias("b")).distinct())
+    stars = members.join(central, "segment").where((F.col("key") != F.col("_c.key")) & _sizes_fit("n", "_c.n", percent)).select(
+        F.least("key", "_c.key").alias("a"), F.greatest("key", "_c.key").alias("b")
+    ).distinct()
     tied = connected_components(_similar(stars, sets, percent))
-    # what shares a segment and is not tied yet
+    # where a segment's sets are not all tied, they are compared with one center: of the components met, the set that shares most
     placed = members.join(tied.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    unequal = placed.groupBy("segment").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    open_rows = materialize(placed.join(unequal.select("segment"), "segment").select("segment", "key", "n", "component"))
-    other = open_rows.select("segment", F.col("key").alias("b"), F.col("n").alias("_n"), F.col("component").alias("_other"))
-    rest = open_rows.withColumnRenamed("key", "a").join(other, "segment").where(
-        (F.col("component") < F.col("_other")) & _sizes_fit("n", "_n", percent)
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    late = _similar(rest.join(stars, ["a", "b"], "left_anti"), sets, percent)
+    leaders = placed.groupBy("component").agg(F.max(F.struct("weight", "key")).alias("_leader"))
+    placed = placed.join(leaders, "component")
+    untied = placed.groupBy("segment").agg(
+        F.min("component").alias("_low"), F.max("component").alias("_high"), F.max("_leader")["key"].alias("center")
+    ).where("_low < _high")
+    versions = placed.join(untied, "segment").where("key <> center").select("key", "center", "component").distinct()
+    versions = materialize(_changes(versions, sets, percent))
+    late = _similar(_pairs_by_changes(versions, percent), sets, percent).unionByName(
+        versions.where("linked").select(F.col("key").alias("a"), F.col("center").alias("b"))
+    )
     groups = connected_components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
     placed_docs = measured.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("_group", F.coalesce("component", "key"))
     lowest = placed_docs.where("n_shingles > 0").groupBy("_group").agg(F.min("doc_id").alias("_lowest"))

@@ -16,7 +16,7 @@ other are dropped, and the most frequent segments, such as those of passages
 that many documents quote, are left out as far as the margin allows. What is
 left is compared exactly. Within a group of copies
 each document is first compared with the central one, which shares most. Those
-that are not similar to it are then compared with documents of other components,
+that are not similar to it are then compared with the others that share a segment,
 but only where both differ from the central one in the same shingles."""
 
 from __future__ import annotations
@@ -168,22 +168,15 @@ def shared_segments(docs: DataFrame) -> DataFrame:
         again = ranked[1:] == ranked[:-1]
         order = order[np.append(again, False) | np.append(False, again)]
         rows = pd.DataFrame({"segment": signatures[order].astype(np.int64), "key": owners[order], "n": sizes[order]}).drop_duplicates()
-        rows = rows[rows.duplicated("segment", keep=False)].sort_values("key", kind="stable")
+        rows = rows[rows.duplicated("segment", keep=False)]
         # frequent segments get larger numbers
         holders = rows.groupby("segment")["key"].transform("size").to_numpy()
         rows["segment"] += (int(group["deal"].iloc[0]) << 32) + ((np.log2(holders) * 40).astype(np.int64) << 52)
-        found = np.flatnonzero(np.append(True, np.diff(rows["key"].to_numpy()) != 0)) if len(rows) else []
-        return pd.DataFrame({
-            "key": rows["key"].to_numpy()[found], "n": rows["n"].to_numpy()[found].astype(np.int64),
-            "weight": np.add.reduceat(holders, found) if len(found) else [],
-            "segments": np.split(rows["segment"].to_numpy(), found[1:]) if len(found) else [],
-        })
+        return rows.assign(weight=holders)[["key", "n", "weight", "segment"]]
 
     packed = docs.select("text").mapInPandas(index, "deal int, signatures binary, places binary, keys binary, sizes binary")
-    met = packed.groupBy("deal").applyInPandas(meet, "key long, n long, weight long, segments array<long>")
-    every = met.groupBy("key", "n").agg(
-        F.sum("weight").alias("weight"), F.flatten(F.collect_list("segments")).alias("segments")
-    )
+    met = packed.groupBy("deal").applyInPandas(meet, "key long, n long, weight long, segment long")
+    every = met.groupBy("key", "n").agg(F.sum("weight").alias("weight"), F.collect_list("segment").alias("segments"))
     small = F.filter("segments", lambda s: s.bitwiseAND(F.lit(1)) == 1)
     large = F.array_sort(F.filter("segments", lambda s: s.bitwiseAND(F.lit(1)) == 0))
     # a partner may be a fifth smaller, and its margin counts then
@@ -199,8 +192,8 @@ def _sizes_fit(n: str, m: str, percent: int) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets whose intersection has at least
-    ``percent`` hundredths of their union."""
+    """The rows of ``pairs`` whose sets ``a`` and ``b`` have at least ``percent``
+    hundredths of their union in common."""
 
     @F.pandas_udf("boolean")
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -213,7 +206,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     first = sets.select(F.col("key").alias("a"), F.col("shingles").alias("_x"))
     second = sets.select(F.col("key").alias("b"), F.col("shingles").alias("_y"))
-    return pairs.join(second, "b").join(first, "a").where(alike("_x", "_y")).select("a", "b")
+    return pairs.join(second, "b").join(first, "a").where(alike("_x", "_y")).select(*pairs.columns)
 
 
 def _changes(versions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -252,18 +245,18 @@ def _changes(versions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_by_changes(versions: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different components that may be similar, at least one
+    """Pairs of sets with different leaders that may be similar, at least one
     of them not linked with their center. The first change that two similar
     sets share is followed by enough others in both."""
     rows = materialize(versions.select(
-        "center", "key", "n", "component", "linked", "size", F.posexplode("changes").alias("_at", "change")
+        "center", "key", "n", "leader", "linked", "size", F.posexplode("changes").alias("_at", "change")
     ).withColumn("left", F.col("size") - F.col("_at")).drop("_at"))
-    other = rows.select("center", "change", *[F.col(c).alias(f"_{c}") for c in ("key", "n", "size", "left", "component")])
+    other = rows.select("center", "change", *[F.col(c).alias(f"_{c}") for c in ("key", "n", "size", "left", "leader")])
     enough = 2 * (100 + percent) * F.least("left", "_left") >= (
         (100 + percent) * (F.col("size") + F.col("_size")) - (100 - percent) * (F.col("n") + F.col("_n"))
     )
     return rows.where("not linked").join(other, ["center", "change"]).where(
-        (F.col("component") != F.col("_component")) & _sizes_fit("n", "_n", percent) & enough
+        (F.col("leader") != F.col("_leader")) & _sizes_fit("n", "_n", percent) & enough
     ).select(F.least("key", "_key").alias("a"), F.greatest("key", "_key").alias("b")).distinct()
 
 
@@ -293,24 +286,25 @@ def group_similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = materialize(texts.mapInPandas(fetch, "key long, n long, shingles binary").dropDuplicates(["key"]))
     members = materialize(near.select("key", "n", "weight", F.explode("segments").alias("segment")))
     # the set that shares most is likely the original of a group of copies
+    rank = F.struct("weight", "key")
     central = members.groupBy("segment").agg(F.max(F.struct("weight", "key", "n")).alias("_c"))
     stars = members.join(central, "segment").where((F.col("key") != F.col("_c.key")) & _sizes_fit("n", "_c.n", percent)).select(
-        F.least("key", "_c.key").alias("a"), F.greatest("key", "_c.key").alias("b")
+        F.col("key").alias("a"), F.col("_c.key").alias("b"), F.col("_c.weight").alias("weight")
+    ).distinct()
+    links = materialize(_similar(stars, sets, percent))
+    # each set goes by the highest one that it is linked with, or by itself
+    known = links.groupBy(F.col("a").alias("key")).agg(F.max(F.struct("weight", F.col("b").alias("key"))).alias("_known"))
+    placed = materialize(members.join(known, "key", "left").select("segment", "key", F.coalesce("_known", rank).alias("leader")))
+    # where a segment's sets have different leaders, all are compared with the highest of these
+    untied = placed.groupBy("segment").agg(F.min("leader").alias("_low"), F.max("leader").alias("_high")).where("_low < _high")
+    versions = placed.join(untied.select("segment", F.col("_high.key").alias("center")), "segment").where("key <> center").select(
+        "key", "center", F.col("leader.key").alias("leader")
     ).distinct()
-    tied = connected_components(_similar(stars, sets, percent))
-    # where a segment's sets are not all tied, they are compared with one center: of the components met, the set that shares most
-    placed = members.join(tied.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    leaders = placed.groupBy("component").agg(F.max(F.struct("weight", "key")).alias("_leader"))
-    placed = placed.join(leaders, "component")
-    untied = placed.groupBy("segment").agg(
-        F.min("component").alias("_low"), F.max("component").alias("_high"), F.max("_leader")["key"].alias("center")
-    ).where("_low < _high")
-    versions = placed.join(untied, "segment").where("key <> center").select("key", "center", "component").distinct()
     versions = materialize(_changes(versions, sets, percent))
     late = _similar(_pairs_by_changes(versions, percent), sets, percent).unionByName(
         versions.where("linked").select(F.col("key").alias("a"), F.col("center").alias("b"))
     )
-    groups = connected_components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
+    groups = connected_components(links.select("a", "b").unionByName(late))
     placed_docs = measured.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("_group", F.coalesce("component", "key"))
     lowest = placed_docs.where("n_shingles > 0").groupBy("_group").agg(F.min("doc_id").alias("_lowest"))
     return placed_docs.join(lowest, "_group", "left").select(

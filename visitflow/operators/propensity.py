@@ -1,11 +1,11 @@
 """Conversion propensity: the probability that a session converts, from its
 campaign, traffic and device attributes.
 
-A Spark ML pipeline: categorical attributes are indexed (values unseen in
-training kept as their own index) and one-hot encoded, joined with the organic flag and the visit number, and fitted with
-a regularized logistic regression whose strength is chosen by held-out
-log-loss. Training aggregates gradients across partitions, so no table is
-gathered in one place.
+A Spark ML pipeline: categorical attributes, the organic flag and the visit
+number are hashed into one vector of fixed length, and fitted with a
+regularized logistic regression whose strength is chosen by held-out log-loss.
+Hashing needs no list of the values, and training aggregates gradients across
+partitions, so nothing that grows with the data is gathered in one place.
 """
 
 from __future__ import annotations
@@ -15,17 +15,20 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.operators.sizing import materialize
 from visitflow.schemas import KEY
 
 CATEGORICAL = ("utm_campaign", "utm_source", "utm_medium", "device_category", "device_brand",
                "device_os_y", "device_browser", "geo_country")
 NUMERIC = ("organic_traff", "visit_number")
+# Length of the feature vector; also bounds the model.
+HASHED_FEATURES = 1 << 16
 
 
 def features(af: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC) -> DataFrame:
@@ -49,16 +52,9 @@ def fit(train: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: Seq
     """Fit the propensity pipeline on rows with a known label, choosing the
     regularization strength by held-out log-loss (a 75/25 split of ``train``),
     then refitting on all of ``train``."""
-    idx = [f"{c}_idx" for c in categorical]
-    vec = [f"{c}_vec" for c in categorical]
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        VectorAssembler(inputCols=vec + list(numeric), outputCol="features"),
-        lr,
-    ])
+    hasher = FeatureHasher(inputCols=[*categorical, *numeric], outputCol="features", numFeatures=HASHED_FEATURES)
+    pipeline = Pipeline(stages=[hasher, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
     chooser = TrainValidationSplit(
         estimator=pipeline,
@@ -71,15 +67,16 @@ def fit(train: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: Seq
     return chooser.fit(labelled).bestModel
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """session_id and the predicted probability of conversion."""
+def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """session_id, the predicted probability of conversion, and the columns of
+    ``rows`` named in ``keep``."""
     out = model.transform(rows)
-    return out.select(KEY, vector_to_array("probability").getItem(1).alias("propensity"))
+    return out.select(KEY, vector_to_array("probability").getItem(1).alias("propensity"), *keep)
 
 
 def conversion_propensity(af: DataFrame) -> DataFrame:
     """Fit on every labelled session of the analysis frame and score every
     session: session_id, propensity (0..1) and the observed target."""
-    rows = features(af)
-    model = fit(rows)
-    return score(model, rows).join(rows.select(KEY, F.col("label").cast("int").alias("target")), KEY)
+    rows = materialize(features(af))
+    scored = score(fit(rows), rows, keep=["label"])
+    return scored.select(KEY, "propensity", F.col("label").cast("int").alias("target"))

@@ -1,10 +1,9 @@
-"""Near-duplicate vectors through a graph index.
+"""Near-duplicate vectors, found exactly.
 
-Shards around pivots overlap, so that vectors which lie close together meet in
-at least one. Every shard links each vector to near ones that are not behind
-another (robust pruning); the neighbour lists of all shards are united. A
-search walks from a shard's medoid towards a vector, and then spreads out over
-everything in range."""
+Vectors are dealt into blocks, and every two blocks meet once. A matrix product
+in single precision rules out nearly all pairs; those it cannot decide are
+computed again in double precision. What a meeting links is joined there, so
+that it returns at most one row for each of its vectors."""
 
 from __future__ import annotations
 
@@ -14,134 +13,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.common import connected_components
-from visitflow.llm.vectors import matrix, usable_vectors
+from visitflow.llm.vectors import matrix, packed, unpacked, usable_vectors
 from visitflow.operators.sizing import materialize
 
 LEAST_COSINE = 0.95
-# Vectors that a shard is meant to have, and those that one task holds at most.
-SHARD, TOGETHER = 3_000, 8_192
-# Sampled vectors that pivots are chosen from.
-SAMPLE = 8_192
-# A vector joins each shard whose pivot is nearly as close as the closest.
-OVERLAP = 0.15
-CANDIDATES, DEGREE, SPREAD = 32, 16, 1.2
-
-
-def choose_pivots(sample: np.ndarray, shards: int) -> np.ndarray:
-    """The first ``shards`` vectors of the sample that are not near another."""
-    chosen: list[np.ndarray] = []
-    for x in sample:
-        if not chosen or (np.array(chosen) @ x).max() < 0.8:
-            chosen.append(x)
-            if len(chosen) == shards:
-                break
-    return np.array(chosen)
-
-
-def pruned_neighbours(x: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of every row of unit vectors, nearest first, without those
-    that are much nearer to a neighbour already kept."""
-    n, width = len(x), min(CANDIDATES, len(x) - 1)
-    lists: list[np.ndarray] = []
-    for at in range(0, n if width > 0 else 0, 256):
-        rows = np.arange(at, min(at + 256, n))
-        near = x[rows] @ x.T
-        near[np.arange(len(rows)), rows] = -np.inf
-        found = np.argpartition(-near, width - 1, axis=1)[:, :width]
-        cosine = np.take_along_axis(near, found, axis=1)
-        order = np.argsort(-cosine, axis=1)
-        found, cosine = np.take_along_axis(found, order, axis=1), np.take_along_axis(cosine, order, axis=1)
-        between = x[found] @ x[found].transpose(0, 2, 1)
-        kept = np.zeros(found.shape, dtype=bool)
-        for c in range(width):
-            behind = kept & (SPREAD * (1 - between[:, :, c]) < (1 - cosine[:, c])[:, None])
-            kept[:, c] = ~behind.any(axis=1) & (kept.sum(axis=1) < DEGREE)
-        lists.extend(found[i][kept[i]] for i in range(len(rows)))
-    return lists or [np.zeros(0, dtype=int)] * n
-
-
-class FlatGraph:
-    """Vectors of a shard with their neighbours."""
-
-    def __init__(self, ids: np.ndarray, x: np.ndarray, lists: list[np.ndarray]):
-        order = np.argsort(ids)
-        self.ids, self.x = ids[order], x[order]
-        self.next = np.full((len(ids), max([1, *map(len, lists)])), -1)
-        for i, row in enumerate(order):
-            place = np.searchsorted(self.ids, lists[row])
-            here = place[(place < len(ids))]
-            here = here[self.ids[here] == np.asarray(lists[row])[place < len(ids)]]
-            self.next[i, : len(here)] = here
-        self.medoid = int((self.x @ self.x.mean(axis=0)).argmax())
-
-    def nearest(self, queries: np.ndarray) -> np.ndarray:
-        """Where greedy walks from the medoid end, for every query."""
-        ends = np.full(len(queries), self.medoid)
-        for at in range(0, len(queries), 512):
-            q = queries[at : at + 512]
-            here = ends[at : at + 512]
-            closeness = q @ self.x[self.medoid]
-            moving = np.arange(len(q))
-            while len(moving):
-                around = self.next[here[moving]]
-                scores = np.einsum("qnd,qd->qn", self.x[around], q[moving])
-                scores[around < 0] = -np.inf
-                best = scores.argmax(axis=1)
-                score = scores[np.arange(len(moving)), best]
-                better = score > closeness[moving]
-                closeness[moving[better]] = score[better]
-                here[moving[better]] = around[better, best[better]]
-                moving = moving[better]
-        return ends
-
-    def in_range(self, query: np.ndarray, starts: np.ndarray, least: float) -> np.ndarray:
-        """Rows at least ``least`` close that are reached from ``starts``
-        through rows in range; the neighbours of the starts always count."""
-        seen = np.zeros(len(self.ids), dtype=bool)
-        seen[starts] = True
-        inside = [starts[self.x[starts] @ query >= least]]
-        front = starts
-        while len(front):
-            around = np.unique(self.next[front])
-            around = around[around >= 0]
-            around = around[~seen[around]]
-            seen[around] = True
-            front = around[self.x[around] @ query >= least]
-            inside.append(front)
-        return np.concatenate(inside)
-
-
-def search_group(group: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Search one task's queries among its members.
-
-    Returns per query the number of vectors in range, copies included, and per
-    row in a link the smallest id tied to it here."""
-    held, asked = group[group["member"]], group[~group["member"]]
-    out = pd.DataFrame({"vec_id": [], "n_links": [], "tied": []})
-    if len(held) and len(asked):
-        graph = FlatGraph(held["vec_id"].to_numpy(), matrix(held["vector"]), list(held["near"]))
-        copies = held.set_index("vec_id")["copies"].reindex(graph.ids).to_numpy()
-        ids, x = asked["vec_id"].to_numpy(), matrix(asked["vector"])
-        own = np.searchsorted(graph.ids, ids).clip(max=len(graph.ids) - 1)
-        own = np.where(graph.ids[own] == ids, own, -1)
-        ends = graph.nearest(x)
-        every = np.unique(np.concatenate([graph.ids, ids]))
-        places, label = np.searchsorted(every, graph.ids), np.arange(len(every))
-        links = np.zeros(len(ids), dtype=np.int64)
-        for i, (a, b) in enumerate(zip(own, ends)):
-            starts = np.unique([a, b] if a >= 0 else [b])
-            found = graph.in_range(x[i], starts, least)
-            found = found[found != a]
-            if len(found):
-                links[i] = copies[found].sum()
-                tied = np.unique(label[np.append(places[found], np.searchsorted(every, ids[i]))])
-                if len(tied) > 1:
-                    label[np.isin(label, tied)] = tied[0]
-        out = pd.concat([
-            pd.DataFrame({"vec_id": ids, "n_links": links, "tied": ids}),
-            pd.DataFrame({"vec_id": every, "n_links": 0, "tied": every[label]})[label != np.arange(len(every))],
-        ])
-    return out.astype("int64")
+# Bytes of vectors in a block, about. Smaller tables are dealt into LEAST_BLOCKS
+# blocks, to keep several tasks busy, unless these had fewer than FEW vectors.
+BLOCK, LEAST_BLOCKS, FEW = 1 << 25, 16, 1_000
+# Rows and columns of a matrix product.
+ROWS, COLUMNS = 512, 8_192
+
+
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after the places ``a`` are tied to the places ``b``. A label is the
+    smallest place of its group."""
+    while True:
+        a, b = label[a], label[b]
+        apart = a != b
+        if not apart.any():
+            return label
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def near_pairs(x: np.ndarray, y: np.ndarray, least: float):
+    """Rows of ``x`` and of ``y``, unit vectors, with a cosine of ``least`` or
+    more; one pair of arrays for each matrix product that finds any."""
+    x_single, y_single = x.astype(np.float32), y.astype(np.float32)
+    slack = (x.shape[1] + 4) * 2.0**-23  # more than single precision can be off
+    for i in range(0, len(x), ROWS):
+        for j in range(0, len(y), COLUMNS):
+            cosine = x_single[i : i + ROWS] @ y_single[j : j + COLUMNS].T
+            row, column = np.nonzero(cosine >= np.float32(least - slack))
+            if len(row):
+                unsure = np.flatnonzero(cosine[row, column] < least + slack)
+                kept = np.ones(len(row), dtype=bool)
+                for at in range(0, len(unsure), 1 << 16):
+                    some = unsure[at : at + (1 << 16)]
+                    kept[some] = np.einsum("nd,nd->n", x[row[some] + i], y[column[some] + j]) >= least
+                yield row[kept] + i, column[kept] + j
+
+
+def link_blocks(ids: np.ndarray, x: np.ndarray, copies: np.ndarray, other_ids: np.ndarray, y: np.ndarray, other_copies: np.ndarray,
+                least: float, same: bool) -> pd.DataFrame:
+    """Links between two blocks, or with ``same`` inside one.
+
+    Returns for every linked vector the number of rows linked to it here, copies
+    included, and an id of its group (``tied``)."""
+    start = 0 if same else len(ids)  # place of the other block's first vector
+    every = ids if same else np.concatenate([ids, other_ids])
+    links, label = np.zeros(len(every)), np.arange(len(every))
+    for row, column in near_pairs(x, y, least):
+        if same:
+            row, column = row[row != column], column[row != column]
+        if not len(row):
+            continue
+        links += np.bincount(row, other_copies[column], len(every))
+        if not same:
+            links += np.bincount(column + start, copies[row], len(every))
+        # each column is tied to its first row, and its other rows to that one
+        first, low = np.zeros(len(y), dtype=np.int64), row.min()
+        first[column[::-1]] = row[::-1]
+        tied = np.zeros((ROWS, ROWS), dtype=bool)
+        tied[row - low, first[column] - low] = True
+        a, b = np.nonzero(tied)
+        columns = np.unique(column)
+        label = join_labels(label, np.append(a + low, columns + start), np.append(b + low, first[columns]))
+    found = links > 0
+    return pd.DataFrame({"vec_id": every[found], "n_links": links[found], "tied": every[label[found]]}).astype("int64")
 
 
 def link_near_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -152,53 +93,39 @@ def link_near_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame
     per row: ``vec_id``, ``n_links`` (rows linked to it), ``component_id`` (the
     smallest id reachable) and ``kept``, whether that is its own. Rows that
     cannot be compared (see ``usable_vectors``) have no links. Equal vectors are
-    indexed once; every distinct one is indexed and searched. Only a bounded
-    sample, from which pivots are chosen, reaches the Spark driver."""
+    compared once. The result is exact; the work grows with the square of the
+    number of distinct vectors, spread evenly over the tasks."""
     usable = usable_vectors(rows)
     distinct = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     count = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()
-    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
     if not count:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = choose_pivots(unit(matrix(sample["vector"])), -(-count // SHARD))
-
-    def assign(batches):
-        for batch in batches:
-            if len(batch):
-                x = unit(matrix(batch["vector"]))
-                near = x @ pivots.T
-                row, shard = np.nonzero(near >= near.max(axis=1, keepdims=True) - OVERLAP)
-                out = batch.iloc[row].assign(shard=shard, main=near.argmax(axis=1)[row] == shard)
-                yield out.assign(vector=list(x[row]))
-
-    shape = "vec_id long, vector array<double>, copies long, shard int, main boolean"
-    placed = materialize(distinct.select("vec_id", "vector", "copies").mapInPandas(assign, shape))
-    parts = F.ceil(F.col("n") / TOGETHER).cast("int")
-    placed = placed.join(placed.groupBy("shard").agg(F.count("*").alias("n")), "shard").withColumn("parts", parts).withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    ).drop("n")
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["vec_id"].to_numpy()
-        lists = pruned_neighbours(matrix(group["vector"]))
-        return pd.DataFrame({"vec_id": np.repeat(ids, [len(x) for x in lists]), "near": ids[np.concatenate(lists)] if len(ids) > 1 else []}).astype("int64")
-
-    edges = placed.groupBy("shard", "part").applyInPandas(build, "vec_id long, near long")
-    both = edges.unionAll(edges.select("near", "vec_id")).toDF("vec_id", "near")
-    lists = both.groupBy("vec_id").agg(F.collect_set("near").alias("near"))
-    known = placed.join(lists, "vec_id", "left").withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    members = known.withColumn("asking", others).withColumn("member", F.lit(True))
-    queries = (
-        known.where("main").withColumn("near", F.array().cast("array<long>")).withColumnRenamed("part", "asking")
-        .withColumn("part", others).withColumn("member", F.lit(False))
-    )
-    columns = ["shard", "part", "asking", "member", "vec_id", "vector", "copies", "near"]
-    found = materialize(
-        members.select(columns).unionByName(queries.select(columns)).groupBy("shard", "part", "asking")
-        .applyInPandas(lambda g: search_group(g, least), "vec_id long, n_links long, tied long")
+    width = distinct.select(F.size("vector")).first()[0]
+    dealt = max(-(-count * width * 8 // BLOCK), min(LEAST_BLOCKS, -(-count // FEW)))
+
+    def pack(batches):
+        parts = [(b["vec_id"].to_numpy(), matrix(b["vector"]), b["copies"].to_numpy()) for b in batches if len(b)]
+        if parts:
+            ids, x, copies = map(np.concatenate, zip(*parts))
+            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            yield pd.DataFrame({"ids": [packed(ids)], "vectors": [packed(x)], "copies": [packed(copies)]})
+
+    blocks = materialize(
+        distinct.select("vec_id", "vector", "copies").repartition(dealt)
+        .mapInPandas(pack, "ids binary, vectors binary, copies binary").withColumn("block", F.spark_partition_id())
     )
+    # each block meets itself and the half of the circle of blocks that follows it
+    ahead = blocks.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(dealt // 2)))).where(
+        (2 * F.col("ahead") < dealt) | (F.col("block") < F.col("ahead"))
+    ).withColumn("other", F.pmod(F.col("block") + F.col("ahead"), F.lit(dealt))).drop("ahead")
+    others = blocks.toDF("other_ids", "other_vectors", "other_copies", "other").hint("shuffle_hash")
+
+    def meet(pair: pd.DataFrame) -> pd.DataFrame:
+        r = pair.iloc[0]
+        return link_blocks(unpacked(r["ids"]), unpacked(r["vectors"], width), unpacked(r["copies"]), unpacked(r["other_ids"]),
+                           unpacked(r["other_vectors"], width), unpacked(r["other_copies"]), least, r["block"] == r["other"])
+
+    found = materialize(ahead.join(others, "other").groupBy("other", "block").applyInPandas(meet, "vec_id long, n_links long, tied long"))
     components = connected_components(found.where("vec_id <> tied"), "vec_id", "tied")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
     groups = distinct.join(links, "vec_id", "left").join(

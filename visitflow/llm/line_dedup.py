@@ -70,15 +70,18 @@ def shortest_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document (``doc_id``, ``text_hash``) the places, from 0, of lines in
     runs that occur before: in a smaller document id (null last), or earlier
-    in the same document."""
+    in the same document. Where a run overlaps its own first copy, the lines of
+    that copy are not among them."""
     runs = materialize(shortest_runs(docs, min_words))
-    at = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id"), F.col("text_hash"), F.col("first"))
+    at = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id"), F.col("text_hash"), F.col("first"), F.col("last"))
     repeated = (
         runs.groupBy("a", "b").agg(F.min(at).alias("_earliest"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     )
     copies = runs.join(repeated, ["a", "b"]).where(at != F.col("_earliest"))
+    same = F.col("doc_id").eqNullSafe(F.col("_earliest.doc_id")) & (F.col("text_hash") == F.col("_earliest.text_hash"))
+    start = F.when(same, F.greatest(F.col("first"), F.col("_earliest.last") + 1)).otherwise(F.col("first"))
     return copies.groupBy("doc_id", "text_hash").agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("places")
+        F.array_distinct(F.flatten(F.collect_set(F.sequence(start, "last")))).alias("places")
     )
 
 

@@ -3,10 +3,13 @@ whole tables of a folder."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm import html_text, language, line_dedup, mixing, packing, secrets, similar_texts, toxicity, vector_dedup, vector_search
+from visitflow.llm import html_text, language, line_dedup, mixing, packing, secrets, similar_texts, toxicity, url_filter, vector_codes, vector_dedup, vector_search
+from visitflow.operators.sizing import broadcast_if_small, materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +82,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, as counts and places."""
     return secrets.span_digest(secrets.scan_secrets(_table(spark, data_dir, "documents")))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every web page is allowed, by rule or by its look."""
+    weights = url_filter.fit_url_filter(url_filter.labelled_urls(spark))
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, weights).select("page_id", "host", "path", "rule", "verdict", "blocked_score")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four bytes for every embedding, with the error that they leave, summed by
+    label too, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"), label="label")
+    digest = sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    coded = materialize(coded)
+    sums = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    joined = coded.join(broadcast_if_small(sums, persist=False), F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

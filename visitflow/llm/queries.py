@@ -8,7 +8,9 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm import html_text, language, line_dedup, mixing, packing, secrets, similar_texts, toxicity, url_filter, vector_codes, vector_dedup, vector_search
+from visitflow.llm import (
+    collocations, html_text, language, line_dedup, mixing, packing, secrets, similar_texts, toxicity, url_filter, vector_codes, vector_dedup, vector_search,
+)
 from visitflow.operators.sizing import broadcast_if_small, materialize
 
 
@@ -91,7 +93,7 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, weights).select("page_id", "host", "path", "rule", "verdict", "blocked_score")
 
 
-def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four bytes for every embedding, with the error that they leave, summed by
     label too, and a digest of the codebooks."""
     coded, books = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"), label="label")
@@ -100,3 +102,8 @@ def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
     joined = coded.join(broadcast_if_small(sums, persist=False), F.col("label").eqNullSafe(F.col("_label")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two and three words that stand together by more than chance."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))

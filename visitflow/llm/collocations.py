@@ -27,7 +27,7 @@ TOP = 2_000
 UNKNOWN = "und"
 SHARDS = 4
 # Bytes of text that a task counts at once.
-CHUNK = 1 << 24
+CHUNK = 1 << 22
 # Bits of the filter that carries candidates to the tasks: at least so many for
 # each candidate, but never more than 2**MOST_BITS (32 MB). A full filter lets
 # more phrases through to the exact count, and loses none.

@@ -126,8 +126,8 @@ def test_upsert_truth_table(spark):
     carried = {r.session_id: r.target for r in carry_flag(batch, stored, "target").collect()}
     assert carried == {"k_new_b0": 0, "k_new_b1": 1, "k_s0_b0": 0, "k_s0_b1": 1, "k_s1_b0": 1,
                        "k_s1_b1": 1, "k_null_b1": 1}
-    for broadcast_rows in (0, 1000):
-        merged = upsert_with_actions(stored, batch, "target", broadcast_rows=broadcast_rows).collect()
+    for partitions in (1, 5):
+        merged = upsert_with_actions(stored, batch.repartition(partitions), "target").collect()
         got = {r.session_id: (r.hit_page_path, r._action) for r in merged}
         assert got == {
             "k_new_b0": ("batch", "inserted"), "k_new_b1": ("batch", "inserted"),

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitflow import jobs
-from visitflow.plans import loads
+from visitflow.operators import reports
+from visitflow.operators.merge import as_of
+from visitflow.plans import campaign_reports, loads
 from visitflow.sources.warehouse import Warehouse
 from visitflow.streaming import drops as drop_streams
 
@@ -180,16 +182,33 @@ def test_stream_refolds_when_a_file_arrives_after_its_day(spark, small):
     assert wh.read_raw(loads.RAW_HIT_TABLE).count() == jobs.ingest_hit_drops_job(spark, d).count()
 
 
-@pytest.mark.parametrize("bound", [0, 10**6])
-def test_fold_paths_agree(spark, small, bound):
-    from visitflow.operators.cleaning import clean_hits
-    from visitflow.operators.merge import fold_upsert
-    from visitflow.sources.drops import ingest_hit_drops
+def test_session_history_gives_every_day(spark, small):
+    d, hits, sessions = small
+    seq = warehouse(spark)
+    loads.start_from(seq, jobs.table_path(d, "curated_hits"), jobs.table_path(d, "curated_sessions"))
+    sequential(spark, seq, hits, sessions)
+    history = jobs.curated_session_history_job(spark, d)
+    assert history.count() == history.select("session_id", "version").distinct().count()
+    assert history.where("version = 2").count() > 0
+    for day in loads.arrival_days(hits, sessions)[::5]:
+        want = seq.read(loads.SESSIONS, loads.day_version(day))
+        assert rows_of(as_of(history, day).select(*want.columns)) == rows_of(want)
+
 
-    d, hits, _ = small
-    rows = ingest_hit_drops(loads.with_batch_day(hits), keep=[loads.BATCH_DAY])
-    batch = clean_hits(rows, within=[loads.BATCH_DAY])
-    stored = jobs.curated_hits(spark, d)
-    got = fold_upsert(stored, batch, "target", loads.BATCH_DAY, broadcast_rows=bound)
-    want = fold_upsert(stored, batch, "target", loads.BATCH_DAY, broadcast_rows=10**9)
-    assert rows_of(got) == rows_of(want)
+def test_refreshed_report_equals_a_new_one_after_every_batch(spark, small):
+    d, hits, sessions = small
+    wh = warehouse(spark)
+    loads.start_from(wh, jobs.table_path(d, "curated_hits"), jobs.table_path(d, "curated_sessions"))
+    days = loads.arrival_days(hits, sessions)
+    half = len(days) // 2
+    refresh = campaign_reports.refresh(wh)
+    # two merges of several days; the second reopens the last day of the first
+    for some, base in ((days[:half], None), (days[half - 1 :], days[half - 2])):
+        since, until = F.to_date("arrived_at") >= F.lit(some[0]), F.to_date("arrived_at") <= F.lit(some[-1])
+        loads.merge_drop_days(wh, hits.where(since & until), sessions.where(since & until), loads.day_version(some[-1]),
+                              base_version=loads.day_version(base) if base else 0, publish_each_day=True)
+        refresh(base, some)
+        for day in (some[0], some[-1]):
+            frame = reports.analysis_frame(*[wh.read(t, loads.day_version(day)) for t in (loads.HITS, loads.SESSIONS)])
+            got = wh.read(campaign_reports.REPORTS).where(F.col("as_of") == F.lit(day)).drop("as_of")
+            assert rows_of(got) == rows_of(reports.campaign_report(frame)), day

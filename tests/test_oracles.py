@@ -3,7 +3,7 @@
 import pytest
 
 from visitflow import jobs
-from visitflow.operators import cleaning, merge, profiling, reports
+from visitflow.operators import attribution, cleaning, merge, profiling, rejects, reports
 
 from table_checks import assert_same_rows, data_dir, duck
 
@@ -31,6 +31,8 @@ CASES = {
     "date_totals": (jobs.date_totals_job, reports.DATE_TOTALS_SQL),
     "top_campaigns_per_date": (jobs.top_campaigns_per_date_job, reports.TOP_CAMPAIGNS_PER_DATE_SQL),
     "hit_flag_snapshot": (jobs.hit_flag_snapshot_job, jobs.HIT_FLAG_SNAPSHOT_SQL),
+    "attribute_conversions": (jobs.attribute_conversions_job, attribution.ATTRIBUTE_CONVERSIONS_SQL),
+    "rejected_sessions": (jobs.rejected_sessions_job, rejects.REJECTED_SESSIONS_SQL),
     "session_flag_snapshot": (jobs.session_flag_snapshot_job, jobs.SESSION_FLAG_SNAPSHOT_SQL),
 }
 

@@ -57,7 +57,7 @@ def test_merge_leaves_bucketed_stored_table_in_place(spark, tmp_path):
     wh.publish({HITS: jobs.curated_hits(spark, d)}, 0)
     stored = wh.read(HITS)
     batch = jobs.curated_hits(spark, d).limit(50)
-    merged = upsert_with_actions(stored, batch, "target", broadcast_rows=0)
+    merged = upsert_with_actions(stored, batch, "target")
     text = plan_text(merged)
     assert "Bucketed: true" in text
     assert text.count("Exchange hashpartitioning(session_id") == 1

@@ -17,6 +17,12 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+def finite(c: Column | str) -> Column:
+    """The value, or null where it is NaN or infinite."""
+    col = _c(c)
+    return F.when(F.abs(col) < float("inf"), col)
+
+
 DECIMAL_TEXT = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 

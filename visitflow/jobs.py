@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from visitflow.functions.storage import coarse_storage_types
-from visitflow.operators import monitoring, profiling, reports
+from visitflow.operators import monitoring, profiling, reach, reports
+from visitflow.operators.attribution import LOOKBACK_DAYS, attribute_conversions
 from visitflow.operators.cleaning import clean_hits, clean_sessions, device_os_lookup
+from visitflow.operators.keys import smallest_keys
 from visitflow.operators.medians import approx_group_median
 from visitflow.operators.merge import (
     carry_flag,
@@ -24,8 +26,9 @@ from visitflow.operators.merge import (
     sessions_with_hit,
     upsert_by_flag,
 )
+from visitflow.operators.rejects import rejected_sessions
 from visitflow.operators.sizing import materialize, materialize_counted
-from visitflow.plans import loads
+from visitflow.plans import campaign_reports, loads
 from visitflow.schemas import (
     DEFAULT_REPORT_DATE,
     HIT_DROP_PATTERN,
@@ -254,6 +257,20 @@ def clean_sessions_job(spark, data_dir):
     return clean_sessions(raw_sessions(spark, data_dir))
 
 
+def clean_sessions_by_key_job(spark, data_dir, key="client_id"):
+    """Raw sessions to curated sessions, one row per ``key``: one or more
+    columns, or "detect" for the first column that identifies a row."""
+    return clean_sessions(raw_sessions(spark, data_dir), key=key)
+
+
+def rejected_sessions_job(spark, data_dir, quarantine=None):
+    """Every raw session row that the initial load leaves out, with the reason.
+    The whole rows are written to ``quarantine`` (by default a fresh folder)."""
+    folder = quarantine or fresh_folder(spark, "quarantine")
+    rejected_sessions(raw_sessions(spark, data_dir), clean_hits(raw_hits(spark, data_dir))).write.parquet(folder)
+    return spark.read.parquet(folder).select(ROW_ORDER, KEY, "reason", "missing")
+
+
 def device_os_lookup_job(spark, data_dir):
     """First valid OS per device category and brand."""
     return device_os_lookup(raw_sessions(spark, data_dir))
@@ -332,6 +349,16 @@ def approx_category_median_job(spark, data_dir):
     return approx_group_median(raw_hits(spark, data_dir), "event_category", "hit_time")
 
 
+def smallest_keys_job(spark, data_dir):
+    """The smallest sets of columns that identify a row of the raw exports."""
+    found = [
+        (name, ",".join(key), len(key))
+        for name, df in (("ga_hits", raw_hits(spark, data_dir)), ("ga_sessions", raw_sessions(spark, data_dir).drop(ROW_ORDER)))
+        for key in smallest_keys(df)
+    ]
+    return spark.createDataFrame(found, "table_name string, key_columns string, n_columns int")
+
+
 # -- building blocks -------------------------------------------------------------
 def group_median_job(spark, data_dir):
     """Exact median hit time per event category over the raw hits."""
@@ -408,6 +435,17 @@ def campaign_report_from_raw_job(spark, data_dir):
     return reports.campaign_report(reports.analysis_frame(hits, sessions))
 
 
+def attribute_conversions_job(spark, data_dir, lookback_days=LOOKBACK_DAYS):
+    """Every conversion with the visitor's latest paid visit before it."""
+    return attribute_conversions(analysis_frame_job(spark, data_dir), curated_sessions(spark, data_dir), lookback_days)
+
+
+def visitor_reach_job(spark, data_dir):
+    """Distinct visitors of the day, week and month that end with each date,
+    from summaries that are stored once per day."""
+    return reach.visitor_reach(materialize(reach.daily_visitors(curated_sessions(spark, data_dir))))
+
+
 def conversion_propensity_job(spark, data_dir):
     """Per curated session: modelled probability of converting."""
     from visitflow.operators.propensity import conversion_propensity
@@ -442,3 +480,24 @@ def stream_incremental_upsert_job(spark, data_dir):
     q.awaitTermination()
     return wh.read(loads.SESSIONS)
 
+
+def curated_session_history_job(spark, data_dir):
+    """Every version of each curated session while the drop files are merged day
+    by day, with the days it was valid."""
+    wh = stored_warehouse(spark, data_dir)
+    loads.merge_drop_days(wh, hit_drops(spark, data_dir), session_drops(spark, data_dir), version=1, base_version=0)
+    versions = wh.read_versions(loads.SESSIONS)
+    values = [c for c in versions.columns if c not in (KEY, "version", "valid_from", "valid_until")]
+    return versions.select(KEY, "version", *values, "valid_from", "valid_until")
+
+
+def refresh_campaign_report_job(spark, data_dir):
+    """The campaign report after streaming all drop files in, kept current from
+    the sessions that each day changed."""
+    wh = stored_warehouse(spark, data_dir)
+    hits = drop_streams.read_drop_stream(spark, table_path(data_dir, "hit_drops"))
+    sessions = drop_streams.read_drop_stream(spark, table_path(data_dir, "session_drops"))
+    drop_streams.stream_curated_merge(
+        hits, sessions, wh, f"{wh.root}/_checkpoints/curated", then=campaign_reports.refresh(wh)
+    ).awaitTermination()
+    return campaign_reports.current_report(wh)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from visitflow.functions.flags import conversion_flag, organic_flag
 from visitflow.functions.numeric import nan_to_null
 from visitflow.operators.medians import exact_group_median_bounded
+from visitflow.operators.profiling import detect_unique_key
 from visitflow.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from visitflow.schemas import (
     CONVERSION_ACTIONS,
@@ -150,27 +151,38 @@ def device_os_lookup(raw_sessions: DataFrame, order: Sequence[str] = (ROW_ORDER,
     )
 
 
+def detect_session_key(raw_sessions: DataFrame) -> str:
+    """The first column of the curated sessions, taken as it is from the export,
+    whose values are all distinct (null counts as one); the session if none is."""
+    candidates = [c for c in SESSION_VALUE_COLUMNS if c in raw_sessions.columns]
+    found = detect_unique_key(raw_sessions.select(*candidates), "sessions").first()
+    return (found and found.key_column) or KEY
+
+
 def clean_sessions(
     raw_sessions: DataFrame,
     order: Sequence[str] = (ROW_ORDER,),
     mediums: Sequence[str] = ORGANIC_MEDIUMS,
     within: Sequence[str] = (),
+    key: str | Sequence[str] = KEY,
 ) -> DataFrame:
     """Raw sessions to curated sessions.
 
     Every row takes the OS of the first valid row (in ``order``) of its device
     category and brand, whatever its own; rows whose pair has none are
-    removed, then rows with any null, then all but the first row per session.
-    ``organic_traff`` flags the organic mediums. ``within`` names batch
+    removed, then rows with any null, then all but the first row per ``key``: one
+    or more columns, by default the session, or ``"detect"`` for the column that
+    :func:`detect_session_key` finds. ``organic_traff`` flags the organic mediums. ``within`` names batch
     columns: each batch is cleaned on its own, and the columns are kept.
     """
     order, within = list(order), list(within)
+    keys = [detect_session_key(raw_sessions)] if key == "detect" else [key] if isinstance(key, str) else list(key)
     pair = [*within, "device_category", "device_brand"]
     lookup = broadcast_if_small(device_os_lookup(raw_sessions, order, within).select(*pair, "device_os_y"))
     kept_cols = [c for c in raw_sessions.columns if c not in SESSION_COLUMNS_DROPPED and c != "device_os"]
     repaired = raw_sessions.select(*kept_cols).join(lookup, pair, "inner")
     complete = repaired.na.drop(how="any", subset=SESSION_VALUE_COLUMNS)
-    first = keep_preferred(complete, [*within, KEY], [F.col(c) for c in order], SESSION_VALUE_COLUMNS)
+    first = keep_preferred(complete, [*within, *keys], [F.col(c) for c in order], SESSION_VALUE_COLUMNS)
     return first.select(
         *[F.col(c) for c in within],
         *[

@@ -2,14 +2,14 @@
 
 Flags only rise: a stored flag of 1 is carried onto the batch, and a stored
 row is replaced only when its flag goes from a known, different value to 1.
-The upsert is expressed as joins on the key. When the batch is small (its
-size is measured), the stored table is never shuffled: batch keys are
-broadcast to split the stored rows into untouched and matched ones.
-Otherwise a full outer join on the key resolves every key at once.
+The upsert is one full outer join on the key. Several daily batches are merged
+in one plan too, which keeps each version of a row with the days it was valid.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,38 +60,16 @@ def _replaces(stored_flag: Column, batch_flag: Column) -> Column:
     return stored_flag.isNotNull() & (stored_flag != batch_flag) & (batch_flag == 1)
 
 
-def upsert_with_actions(stored: DataFrame, batch: DataFrame, flag: str, key: str = KEY,
-                        broadcast_rows: int = MAX_BROADCAST_ROWS, batch_rows: int | None = None) -> DataFrame:
+def upsert_with_actions(stored: DataFrame, batch: DataFrame, flag: str, key: str = KEY) -> DataFrame:
     """The merged table with an ``_action`` column per row: 'kept' (stored, not
     in the batch), 'inserted', 'updated' (replaced by the batch row) or
     'unchanged' (in both, stored row kept).
 
-    Batch keys must be unique. Columns follow the stored table. ``batch_rows``
-    is the batch's row count when already known (saves measuring it).
+    Batch keys must be unique. Columns follow the stored table. One full outer
+    join reads both sides once; a stored table that is bucketed by the key stays
+    where it is, and only the batch is shuffled.
     """
     cols = stored.columns
-    b = batch.select(*cols)
-    if _small(b, broadcast_rows, batch_rows):
-        return _upsert_small_batch(stored, b, flag, key, cols)
-    return _upsert_full_join(stored, b, flag, key, cols)
-
-
-def _upsert_small_batch(stored: DataFrame, batch: DataFrame, flag: str, key: str, cols: list[str]) -> DataFrame:
-    keys = F.broadcast(batch.select(key))
-    untouched = stored.join(keys, on=key, how="left_anti").select(*cols).withColumn("_action", F.lit("kept"))
-    b = F.broadcast(batch.select(key, F.struct(*cols).alias("_b")))
-    matched = stored.select(key, F.struct(*cols).alias("_s")).join(b, on=key, how="inner")
-    take = _replaces(F.col("_s").getField(flag), F.col("_b").getField(flag))
-    resolved = matched.select(
-        F.when(take, F.col("_b")).otherwise(F.col("_s")).alias("_r"),
-        F.when(take, F.lit("updated")).otherwise(F.lit("unchanged")).alias("_action"),
-    ).select(*[F.col("_r").getField(c).alias(c) for c in cols], "_action")
-    matched_keys = F.broadcast(matched.select(key))
-    inserted = batch.join(matched_keys, on=key, how="left_anti").select(*cols).withColumn("_action", F.lit("inserted"))
-    return untouched.unionByName(resolved).unionByName(inserted)
-
-
-def _upsert_full_join(stored: DataFrame, batch: DataFrame, flag: str, key: str, cols: list[str]) -> DataFrame:
     s = stored.select(key, F.struct(*cols).alias("_s"))
     b = batch.select(key, F.struct(*cols).alias("_b"))
     j = s.join(b, on=key, how="full_outer")
@@ -108,10 +86,9 @@ def _upsert_full_join(stored: DataFrame, batch: DataFrame, flag: str, key: str,
     ).select(*[F.col("_r").getField(c).alias(c) for c in cols], "_action")
 
 
-def upsert_by_flag(stored: DataFrame, batch: DataFrame, flag: str, key: str = KEY,
-                   broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def upsert_by_flag(stored: DataFrame, batch: DataFrame, flag: str, key: str = KEY) -> DataFrame:
     """Insert unseen keys; replace a stored row only when its flag rises to 1."""
-    return upsert_with_actions(stored, batch, flag, key, broadcast_rows).drop("_action")
+    return upsert_with_actions(stored, batch, flag, key).drop("_action")
 
 
 def change_counts(merged_with_actions: DataFrame, table_name: str) -> DataFrame:
@@ -146,25 +123,18 @@ def key_violations(sessions: DataFrame, hits: DataFrame, key: str = KEY) -> Data
     return nulls.unionByName(dups).unionByName(orphans)
 
 
-def _fold_rule(state: Column, conv: Column, flag: str) -> Column:
-    """Replace ``state`` by the earliest later converting row when the state's
-    flag is known and not yet 1."""
-    f = state.getField(flag)
-    return f.isNotNull() & (f != 1) & conv.isNotNull()
-
+def row_versions(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str, key: str = KEY) -> DataFrame:
+    """Every version of every row while daily batches are merged in turn.
 
-def fold_upsert(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str, key: str = KEY,
-                broadcast_rows: int = MAX_BROADCAST_ROWS, batch_rows: int | None = None) -> DataFrame:
-    """Apply several ordered batches of the flag upsert at once.
+    ``batches`` holds cleaned rows, one per (``batch_col``, key); the column is a
+    date and orders the batches. Applying them one after another with the upsert
+    rule changes a key at most twice: when it first appears, and when the
+    earliest later row that converts replaces a row whose flag is known and not
+    1. Two minimums per key tell both, so no loop over the batches is needed.
 
-    ``batches`` holds cleaned rows, one per (``batch_col``, key), where
-    ``batch_col`` orders the batches. Applying them one after another with the
-    upsert rule (insert unseen keys; replace a row when its known flag differs
-    and the incoming flag is 1) leaves, per key, the first row seen (stored,
-    else earliest batch) unless its flag is known and not 1 and a later row
-    converts, in which case the earliest converting row. That closed form is
-    two minimums per key, so no loop over batches is needed. Returns the
-    merged table with an ``_action`` column as :func:`upsert_with_actions`.
+    Returns the columns of ``stored`` with ``version`` (from 1), ``valid_from``
+    (null for stored rows) and ``valid_until`` (null for the current version):
+    the days of the batches that wrote and replaced it.
     """
     cols = stored.columns
     row = F.struct(F.col(batch_col).alias("_b"), *[F.col(c) for c in cols])
@@ -172,39 +142,36 @@ def fold_upsert(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str
         F.min(row).alias("_first"),
         F.min(F.when(F.col(flag) == 1, row)).alias("_conv"),
     )
-    def unpack(c: Column) -> list[Column]:
-        return [c.getField(x).alias(x) for x in cols]
+    j = stored.select(key, F.struct(*cols).alias("_s")).join(summary, on=key, how="full_outer")
 
     def strip(c: Column) -> Column:
-        return F.when(c.isNotNull(), F.struct(*unpack(c)))
-
-    first, conv = strip(F.col("_first")), strip(F.col("_conv"))
-
-    inserted_row = F.when(_fold_rule(first, conv, flag), conv).otherwise(first)
-    take = _fold_rule(F.col("_s"), conv, flag)
-    if not _small(summary, broadcast_rows, batch_rows):
-        # One pass over the full outer join resolves every key.
-        j = stored.select(key, F.struct(*cols).alias("_s")).join(summary, on=key, how="full_outer")
-        in_s, in_b = F.col("_s").isNotNull(), F.col("_first").isNotNull()
-        resolved_row = F.when(~in_b, F.col("_s")).when(~in_s, inserted_row).when(take, conv).otherwise(F.col("_s"))
-        action = (
-            F.when(~in_b, F.lit("kept")).when(~in_s, F.lit("inserted"))
-            .when(take, F.lit("updated")).otherwise(F.lit("unchanged"))
-        )
-        return j.select(resolved_row.alias("_r"), action.alias("_action")).select(
-            *unpack(F.col("_r")), "_action"
-        )
-    small = F.broadcast(summary)
-    untouched = stored.join(small.select(key), on=key, how="left_anti").select(*cols)
-    matched = stored.select(key, F.struct(*cols).alias("_s")).join(small, on=key, how="inner")
-    matched_keys = F.broadcast(matched.select(key))
-    inserted = summary.join(matched_keys, on=key, how="left_anti")
-    resolved = matched.select(
-        F.when(take, conv).otherwise(F.col("_s")).alias("_r"),
-        F.when(take, F.lit("updated")).otherwise(F.lit("unchanged")).alias("_action"),
-    ).select(*unpack(F.col("_r")), "_action")
-    ins = inserted.select(inserted_row.alias("_r")).select(*unpack(F.col("_r")), F.lit("inserted").alias("_action"))
-    return untouched.withColumn("_action", F.lit("kept")).unionByName(resolved).unionByName(ins)
+        return F.struct(*[c.getField(x).alias(x) for x in cols])
+
+    has_s = F.col("_s").isNotNull()
+    state = F.when(has_s, F.col("_s")).otherwise(strip(F.col("_first")))
+    since = F.when(~has_s, F.col("_first").getField("_b"))
+    replaced = F.when(
+        state.getField(flag).isNotNull() & (state.getField(flag) != 1) & F.col("_conv").isNotNull(), F.col("_conv").getField("_b")
+    )
+
+    def version(number: int, r: Column, first: Column, until: Column) -> Column:
+        return F.struct(r.alias("r"), F.lit(number).alias("version"), first.alias("valid_from"), until.alias("valid_until"))
+
+    both = F.array(
+        version(1, state, since, replaced),
+        F.when(replaced.isNotNull(), version(2, strip(F.col("_conv")), replaced, F.lit(None).cast("date"))),
+    )
+    return j.select(F.explode(F.filter(both, lambda v: v.isNotNull())).alias("v")).select(
+        *[F.col("v.r").getField(c).alias(c) for c in cols], "v.version", "v.valid_from", "v.valid_until"
+    )
+
+
+def as_of(versions: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """The table after the batch of ``day``, or after all batches."""
+    current = F.col("valid_until").isNull()
+    if day is not None:
+        current = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(day))) & (current | (F.col("valid_until") > F.lit(day)))
+    return versions.where(current).drop("version", "valid_from", "valid_until")
 
 
 def sessions_with_hit(sessions: DataFrame, stored_hits: DataFrame, batch_hits: DataFrame,
@@ -244,45 +211,3 @@ SELECT session_id, 'orphan' AS violation, n_rows FROM k
 WHERE session_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ga_hits h WHERE h.session_id = k.session_id)
 """
-
-
-def daily_states(stored: DataFrame, batches: DataFrame, flag: str, batch_col: str, days: DataFrame,
-                 key: str = KEY) -> DataFrame:
-    """The table after each daily batch, for every date in ``days`` (one
-    column ``day``), as one frame with an ``as_of`` date column.
-
-    Under the flag upsert a key changes at most twice: when it first appears
-    and when its flag rises to 1. Each version is exploded over the dates it
-    is current, and kept for the listed dates, so the output has exactly one
-    row per key and date on which the key exists. ``batch_col`` is a date.
-    """
-    cols = stored.columns
-    row = F.struct(F.col(batch_col).alias("_b"), *[F.col(c) for c in cols])
-    summary = batches.groupBy(key).agg(
-        F.min(row).alias("_first"),
-        F.min(F.when(F.col(flag) == 1, row)).alias("_conv"),
-    )
-    j = stored.select(key, F.struct(*cols).alias("_s")).join(summary, on=key, how="full_outer")
-
-    def strip(c: Column) -> Column:
-        return F.struct(*[c.getField(x).alias(x) for x in cols])
-
-    has_s = F.col("_s").isNotNull()
-    state = F.when(has_s, F.col("_s")).otherwise(strip(F.col("_first")))
-    state_from = F.when(has_s, F.lit(None).cast("date")).otherwise(F.col("_first").getField("_b"))
-    rises = _fold_rule(state, F.col("_conv"), flag)
-    rise_day = F.when(rises, F.col("_conv").getField("_b"))
-    versions = F.array(
-        F.struct(state_from.alias("from_b"), rise_day.alias("until_b"), state.alias("r")),
-        F.when(rises, F.struct(rise_day.alias("from_b"), F.lit(None).cast("date").alias("until_b"),
-                               strip(F.col("_conv")).alias("r"))),
-    )
-    changes = j.select(F.explode(F.filter(versions, lambda v: v.isNotNull())).alias("v")).select("v.*")
-    lo = days.agg(F.min("day")).scalar()
-    hi = days.agg(F.max("day")).scalar()
-    start = F.coalesce(F.col("from_b"), lo)
-    end = F.coalesce(F.date_sub(F.col("until_b"), 1), hi)
-    span = F.when(end >= start, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    spans = changes.select(F.explode(span).alias("as_of"), "r")
-    listed = spans.join(F.broadcast(days.select(F.col("day").alias("as_of"))), on="as_of", how="left_semi")
-    return listed.select("as_of", *[F.col("r").getField(c).alias(c) for c in cols])

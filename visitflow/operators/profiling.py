@@ -33,7 +33,7 @@ def _is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def _as_text(df: DataFrame, name: str) -> Column:
+def as_text(df: DataFrame, name: str) -> Column:
     """Value as exact text for distinct counting: NaN becomes null and -0.0
     equals 0.0 for floating columns."""
     c = F.col(name)
@@ -84,7 +84,7 @@ def table_summary(df: DataFrame, table_name: str) -> DataFrame:
 
 def _pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Unpivot to one (column_name, value) row per cell."""
-    text = df.select(*[_as_text(df, c).alias(c) for c in cols])
+    text = df.select(*[as_text(df, c).alias(c) for c in cols])
     return text.unpivot([], list(cols), "column_name", "value")
 
 
@@ -105,7 +105,7 @@ def approx_column_cardinality(df: DataFrame, table_name: str, exclude: Sequence[
     """HyperLogLog++ estimate of distinct non-null values per column, one
     pass with mergeable sketches; ``rsd`` is the relative standard deviation."""
     cols = profiled_columns(df, exclude)
-    wide = df.agg(*[F.approx_count_distinct(_as_text(df, c), rsd).alias(c) for c in cols])
+    wide = df.agg(*[F.approx_count_distinct(as_text(df, c), rsd).alias(c) for c in cols])
     long = wide.unpivot([], cols, "column_name", "n_distinct_estimate")
     return long.select(F.lit(table_name).alias("table_name"), "column_name",
                        F.col("n_distinct_estimate").cast("bigint"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.functions.numeric import decimal_text, guarded_ratio, nan_to_null, pearson, round_half_even
+from visitflow.functions.numeric import decimal_text, finite, guarded_ratio, pearson, round_half_even
 from visitflow.operators.ranking import row_number_by
 from visitflow.schemas import (
     CURATED_HITS,
@@ -64,14 +65,19 @@ def _metrics(df: DataFrame, all_target: str | F.Column) -> list:
 
 
 def ranked_campaigns(af: DataFrame, top: int = TOP_CAMPAIGNS) -> DataFrame:
+    """The ``top`` campaigns with most sessions on each date of the analysis
+    frame (see :func:`rank_counts`)."""
+    return rank_counts(campaign_day_counts(af), top)
+
+
+def rank_counts(counts: DataFrame, top: int = TOP_CAMPAIGNS, within: Sequence[str] = ()) -> DataFrame:
     """The ``top`` campaigns with most sessions on each date (ties by campaign
     name), with the day's totals over all its sessions and the 0-based rank.
 
-    The windows run over the per-(date, campaign) aggregate, never over the
-    session rows.
+    ``counts`` has one row per date and campaign (and ``within`` columns, each
+    value ranked on its own), so the windows never run over session rows.
     """
-    counts = campaign_day_counts(af)
-    day = Window.partitionBy("hit_date")
+    day = Window.partitionBy(*within, "hit_date")
     with_day = counts.select(
         "*",
         F.sum("value_target").over(day).alias("all_target"),
@@ -87,8 +93,14 @@ def campaign_report(af: DataFrame, top: int = TOP_CAMPAIGNS) -> DataFrame:
     """For every date, the ``top`` campaigns with most sessions, with
     conversions, share of the day's conversions, sessions per conversion and
     organic counts. Ratios are rounded to 2 decimals, halves to even."""
-    r = ranked_campaigns(af, top)
+    return report_from_counts(campaign_day_counts(af), top)
+
+
+def report_from_counts(counts: DataFrame, top: int = TOP_CAMPAIGNS, within: Sequence[str] = ()) -> DataFrame:
+    """The campaign report from the counts of :func:`campaign_day_counts`."""
+    r = rank_counts(counts, top, within)
     return r.select(
+        *within,
         F.col("hit_date").alias("date"),
         F.col("utm_campaign").alias("add_compain"),
         *_metrics(r, "all_target"),
@@ -163,14 +175,14 @@ def leader_trend(af: DataFrame, threshold: int = LEADER_THRESHOLD, top: int = TO
 
 def correlation_matrix(af: DataFrame, variables=CORRELATION_VARIABLES) -> DataFrame:
     """Pearson correlation of every ordered pair of ``variables`` over rows
-    where both are present, in long form (col_x, col_y, corr).
+    where both are present and finite, in long form (col_x, col_y, corr).
 
     One aggregation computes each unordered pair once; the diagonal is 1.0
     wherever the variable varies. client_id is read as a decimal number.
     """
     text = {f.name for f in af.schema.fields if f.dataType.typeName() == "string"}
     vals = af.select(*[
-        nan_to_null((decimal_text(v) if v in text else F.col(v)).try_cast("double")).alias(v) for v in variables
+        finite((decimal_text(v) if v in text else F.col(v)).try_cast("double")).alias(v) for v in variables
     ])
     aggs = []
     for i, x in enumerate(variables):

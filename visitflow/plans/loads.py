@@ -18,8 +18,7 @@ from visitflow.operators.cleaning import clean_hits, clean_sessions
 from visitflow.operators.merge import (
     carry_flag,
     change_counts,
-    daily_states,
-    fold_upsert,
+    row_versions,
     sessions_with_hit,
     upsert_with_actions,
 )
@@ -164,8 +163,8 @@ def prepare_increment(wh: Warehouse, hit_files: DataFrame, session_files: DataFr
         hit_batch=hit_batch.df,
         session_batch=session_batch,
         kept_sessions=kept.df,
-        hits_merged=upsert_with_actions(stored_hits, hit_batch.df, HIT_FLAG, batch_rows=hit_batch.rows),
-        sessions_merged=upsert_with_actions(stored_sessions, kept.df, SESSION_FLAG, batch_rows=kept.rows),
+        hits_merged=upsert_with_actions(stored_hits, hit_batch.df, HIT_FLAG),
+        sessions_merged=upsert_with_actions(stored_sessions, kept.df, SESSION_FLAG),
     )
 
 
@@ -199,9 +198,9 @@ def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFram
     ``version``. ``raw_files`` (hit files, session files, segment) are the
     files whose records are appended to the raw tables.
 
-    With ``publish_each_day`` the tables after every arrival day are
-    published too, each at its day's version: the batches are cleaned once,
-    and all days' tables come from one plan (see ``daily_states``).
+    The tables are stored as versions of their rows, with the days each was
+    valid. With ``publish_each_day`` they can also be read as they were after
+    each arrival day, at that day's version; that stores no further rows.
     """
     stored_hits = wh.read(HITS, base_version)
     stored_sessions = wh.read(SESSIONS, base_version)
@@ -225,32 +224,15 @@ def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFram
                           session_rows=session_batch.rows)
     )
 
-    def tables_through(day=None) -> dict[str, DataFrame]:
-        hb, kb = hit_batch.df, kept.df
-        if day is not None:
-            hb, kb = hb.where(F.col(BATCH_DAY) <= F.lit(day)), kb.where(F.col(BATCH_DAY) <= F.lit(day))
-        return {
-            HITS: fold_upsert(stored_hits, hb, HIT_FLAG, BATCH_DAY, batch_rows=hit_batch.rows).drop("_action"),
-            SESSIONS: fold_upsert(stored_sessions, kb, SESSION_FLAG, BATCH_DAY,
-                                  batch_rows=kept.rows).drop("_action"),
-        }
-
-    if publish_each_day:
-        # Every earlier day's tables, computed together from the same per-key
-        # fold (one row per key and day by construction) and written as one
-        # day-partitioned folder per table.
-        earlier = arrival_days(hit_files, session_files)[:-1]
-        if earlier:
-            days = wh.spark.createDataFrame([(d,) for d in earlier], "day date")
-            wh.publish_daily(
-                {
-                    HITS: daily_states(stored_hits, hit_batch.df, HIT_FLAG, BATCH_DAY, days),
-                    SESSIONS: daily_states(stored_sessions, kept.df, SESSION_FLAG, BATCH_DAY, days),
-                },
-                earlier,
-                day_version,
-            )
-    return wh.publish(tables_through(), version, validate=check_curated_keys)
+    moments = {day_version(d): d for d in arrival_days(hit_files, session_files)[:-1]} if publish_each_day else {}
+    return wh.publish_versions(
+        {
+            HITS: row_versions(stored_hits, hit_batch.df, HIT_FLAG, BATCH_DAY),
+            SESSIONS: row_versions(stored_sessions, kept.df, SESSION_FLAG, BATCH_DAY),
+        },
+        moments | {version: None},
+        validate=check_curated_keys,
+    )
 
 
 def arrival_days(*files: DataFrame) -> list:
@@ -272,9 +254,9 @@ def backfill_from_drops(wh: Warehouse, hit_files: DataFrame, session_files: Data
     """Rebuild curated tables from the drop archive alone: start from empty
     tables and merge each arrival day's files in day order.
 
-    All days are folded in one plan. With ``publish_each_day`` the tables
-    after every day are published at that day's version; otherwise only the
-    final tables are.
+    All days are merged in one plan. With ``publish_each_day`` the tables can
+    be read as of every day, at that day's version; otherwise only the final
+    tables are published.
     """
     start_empty(wh, 0)
     days = arrival_days(hit_files, session_files)

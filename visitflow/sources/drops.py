@@ -35,11 +35,13 @@ ENVELOPE = "document map<string,array<string>>, after int"
 def _envelope(content: Column) -> Column:
     """Parse the document; a malformed one fails the job, as does a date
     whose value is not an array. The parser stops where the document ends, so
-    a field put after it is only found when no other text follows."""
+    a field put after it is only found when no other text follows. Text that
+    closes the document and adds fields of its own shows in the list of fields."""
     wrapped = F.concat(F.lit('{"document":'), content, F.lit(',"after":1}'))
     parsed = F.from_json(wrapped, ENVELOPE, {"mode": "FAILFAST"})
     m = parsed["document"]
-    bad = m.isNull() | parsed["after"].isNull() | F.exists(F.map_values(m), lambda a: a.isNull())
+    fields = F.json_object_keys(wrapped)
+    bad = (fields != F.array(F.lit("document"), F.lit("after"))) | m.isNull() | parsed["after"].isNull() | F.exists(F.map_values(m), lambda a: a.isNull())
     return F.when(bad, F.raise_error(F.lit("drop file is not a date-keyed JSON object of arrays"))).otherwise(m)
 
 

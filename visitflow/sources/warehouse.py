@@ -27,6 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitflow.operators.merge import as_of
+
+# In place of a day: the rows that nothing has replaced.
+CURRENT = "current"
+
 CATALOG_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -160,7 +165,10 @@ class Warehouse:
         if not live:
             raise LookupError(f"table {name!r} has no published version in {self.root}")
         e = live[max(live) if version is None else version]
-        return self._open(e.path, e.buckets, e.table_schema)
+        table = self._open(e.path, e.buckets, e.table_schema)
+        if not e.segment:
+            return table
+        return as_of(table, None if e.segment == CURRENT else dt.date.fromisoformat(e.segment))
 
     def publish(self, tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
                 version: int, validate: Callable[[dict[str, DataFrame]], None] | None = None,
@@ -190,29 +198,25 @@ class Warehouse:
         self._publish_entries([(n, "table", version, "", p) for n, p in paths.items()], buckets, schemas)
         return paths
 
-    def publish_daily(self, tables: Mapping[str, DataFrame], days: list, version_of: Callable[[object], int],
-                      day_col: str = "as_of") -> None:
-        """Publish a table version for each day from frames holding every
-        day's rows (a ``day_col`` date column): one partitioned write per
-        table, then one catalog entry file for all days."""
-        rows = []
-        for name, df in tables.items():
-            path = self._fresh(name, "daily")
-            df.hint("rebalance", day_col).write.partitionBy(day_col).parquet(path)
-            try:
-                present = {r[0] for r in self.spark.read.parquet(path).select(day_col).distinct().collect()}
-            except AnalysisException:
-                present = set()
-            empty = None
-            for day in days:
-                if day in present:
-                    rows.append((name, "table", version_of(day), "", f"{path}/{day_col}={day.isoformat()}"))
-                else:
-                    if empty is None:
-                        empty = self._fresh(name, "empty")
-                        self.spark.createDataFrame([], df.drop(day_col).schema).write.parquet(empty)
-                    rows.append((name, "table", version_of(day), "", empty))
-        self._publish_entries(rows)
+    def publish_versions(self, tables: Mapping[str, DataFrame], moments: Mapping[int, dt.date | None],
+                         validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, str]:
+        """Write tables of row versions (see ``merge.row_versions``) once, and
+        publish them as they were at each of ``moments``: table versions with
+        the day whose batch they follow, or None for the current rows."""
+        paths = {name: self._fresh(name, "rows") for name in tables}
+        buckets = {name: self._write_table(name, df, paths[name]) for name, df in tables.items()}
+        schemas = {name: df.schema.json() for name, df in tables.items()}
+        if validate is not None:
+            validate({n: as_of(self._open(p, buckets[n], schemas[n])) for n, p in paths.items()})
+        rows = [(n, "table", v, str(day or CURRENT), p) for v, day in moments.items() for n, p in paths.items()]
+        self._publish_entries(rows, buckets, schemas)
+        return paths
+
+    def read_versions(self, name: str) -> DataFrame:
+        """All row versions behind the latest version of a table."""
+        live = self._live(name)
+        e = live[max(live)]
+        return self._open(e.path, e.buckets, e.table_schema)
 
     def register(self, tables: Mapping[str, str], version: int) -> None:
         """Publish existing Parquet folders or files as table versions without

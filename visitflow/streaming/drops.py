@@ -56,7 +56,10 @@ def stream_into_raw_table(hit_files: DataFrame, wh: Warehouse, table: str, check
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _merge_batch(wh: Warehouse):
+def _merge_batch(wh: Warehouse, then=None):
+    """Merges a micro-batch of drop files; ``then`` is called after it with the
+    last day of the tables it started from, and the days it merged."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
         segment = f"b{batch_id:010d}"
         appended = wh.append_raw(DROP_LOG, batch, segment)
@@ -90,6 +93,8 @@ def _merge_batch(wh: Warehouse):
         stale = [v for v in wh.versions(HITS) if base < v < version and v not in merged_days]
         wh.retire(HITS, stale)
         wh.retire(SESSIONS, stale)
+        if then is not None:
+            then(_version_day(base) if base else None, arrival_days(hits, sessions))
 
     return run
 
@@ -100,13 +105,14 @@ def _version_day(version: int) -> dt.date:
 
 
 def stream_curated_merge(hit_files: DataFrame, session_files: DataFrame, wh: Warehouse, checkpoint: str,
-                         available_now: bool = True):
+                         available_now: bool = True, then=None):
     """Start folding arriving hit and session drop files into the curated
     tables of ``wh``, one batch per arrival day, publishing after each
     micro-batch. ``hit_files`` and ``session_files`` are streaming frames of
-    drop files. Returns the started query."""
+    drop files. Returns the started query. ``then`` is called after each
+    micro-batch (see ``campaign_reports.refresh``)."""
     files = tag_kind(hit_files, "hits").unionByName(tag_kind(session_files, "sessions"))
-    writer = files.writeStream.foreachBatch(_merge_batch(wh)).option("checkpointLocation", checkpoint)
+    writer = files.writeStream.foreachBatch(_merge_batch(wh, then)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

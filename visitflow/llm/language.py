@@ -32,10 +32,8 @@ FAMILIES = {
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNDETERMINED = "und"
 SIZE = 1 << 12
-# Labelled documents used for training, shared out among the languages, and
-# characters of each.
+# Different labelled texts used for training, shared out among the languages.
 MAX_LABELLED = 5_000
-MAX_TEXT = 4_000
 
 
 def letter_profile(text: str) -> np.ndarray | None:
@@ -149,25 +147,30 @@ def train_languages(x: np.ndarray, lang: np.ndarray) -> LanguageModel:
 def fit_languages(examples: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageModel:
     """Train on ``text`` and ``lang``; rows without either are left out.
 
-    At most ``max_labelled`` documents are used, equally many of each language,
-    the first by a hash of the text, and ``MAX_TEXT`` characters of each;
-    prediction reads whole texts."""
-    labelled = examples.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("h"), "text")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    At most ``max_labelled`` different texts are used, equally many of each
+    language, the first by their hash. Tasks read them whole and send profiles of
+    fixed size. Every language with a text that has a letter is learned."""
+    labelled = examples.where("lang is not null").where(F.regexp_like("text", F.lit(r"\p{L}"))).select("lang", F.xxhash64("text").alias("h"), "text")
+    texts = labelled.select("lang", "h").distinct()
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("n"))
     each = max(1, max_labelled // max(1, sizes.count()))
     # thin out first, so that a frequent language is not ordered in one task
-    share = F.least(F.lit(1.0), 2.0 * each / F.col("n"))
-    thin = labelled.join(F.broadcast(sizes), "lang").where(F.pmod("h", F.lit(1 << 20)) / F.lit(float(1 << 20)) <= share)
-    first = Window.partitionBy("lang").orderBy("h")
-    rows = thin.select("lang", "h", F.substring("text", 1, MAX_TEXT).alias("text")).withColumn(
-        "_nth", F.row_number().over(first)
-    ).where(F.col("_nth") <= each)
-    got = rows.select("lang", "text").toPandas()
-    profiles = [letter_profile(t) for t in got["text"]]
-    kept = [i for i, p in enumerate(profiles) if p is not None]
-    if not kept:
+    share = F.when(F.col("n") <= 20 * each, 1.0).otherwise(2.0 * each / F.col("n"))
+    thin = texts.join(sizes, "lang").where(F.pmod(F.xxhash64("h"), F.lit(1 << 20)) / F.lit(float(1 << 20)) <= share)
+    chosen = thin.withColumn("_nth", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("_nth") <= each)
+    rows = labelled.join(chosen.select("lang", "h"), ["lang", "h"], "left_semi").groupBy("lang", "h").agg(F.first("text").alias("text"))
+
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [letter_profile(t) for t in batch["text"]]
+            out = pd.DataFrame({"lang": batch["lang"], "profile": [None if p is None else p.tobytes() for p in found]})
+            yield out[out["profile"].notna()]
+
+    got = rows.select("lang", "h", "text").mapInPandas(profile, "lang string, profile binary").toPandas().sort_values(["lang", "profile"])
+    if not len(got):
         return LanguageModel()
-    return train_languages(np.array([profiles[i] for i in kept]), got["lang"].to_numpy(dtype=object)[kept])
+    x = np.frombuffer(b"".join(got.pop("profile")), dtype=np.float32).reshape(len(got), -1)
+    return train_languages(x, got["lang"].to_numpy(dtype=object))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -17,7 +17,7 @@ BASE = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 # At least 20 letters and digits in a row, with some of both.
-OPAQUE = r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,80}[0-9])(?=[0-9]{0,80}[A-Za-z])[A-Za-z0-9]{20,}"
+OPAQUE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{20,}"
 # A value that more owners or more repositories than this have is an example.
 MAX_OWNERS = 1
 MAX_REPOSITORIES = 20

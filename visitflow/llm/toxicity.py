@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from visitflow.llm.common import Remembered, hashes, mixed
 
 BITS = 20
-# Labelled documents used for training, at most; and bytes of text of each.
+# Different labelled texts used for training, about.
 MAX_LABELLED = 8_000
-MAX_TEXT = 1 << 16
 THRESHOLD = 0.3
 
 
@@ -93,16 +92,16 @@ def train_ftrl(features: list[np.ndarray], labels: np.ndarray, passes: int = 4,
 def fit_toxicity(examples: DataFrame, max_labelled: int = MAX_LABELLED) -> SparseWeights:
     """Train on ``text`` and ``toxic`` (0 or 1; other labels are left out).
 
-    At most about ``max_labelled`` rows are used, chosen by a hash of the text,
-    and of each text the first ``MAX_TEXT`` bytes; scoring has no such bounds.
-    Tasks turn texts into features; the Spark driver trains on those. Without
-    examples every text gets the same low score."""
+    About ``max_labelled`` different texts are used at most, chosen by their hash;
+    scoring has no such bound. Tasks turn whole texts into features; the Spark
+    driver trains on those. Without examples every text gets the same low score."""
     rows = examples.where(F.col("toxic").isin(0, 1)).select(
-        F.substring(F.coalesce("text", F.lit("")), 1, MAX_TEXT).alias("text"), F.col("toxic").cast("double").alias("toxic")
-    )
-    found = rows.count()
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("toxic")
+    ).withColumn("h", F.xxhash64("text"))
+    found = rows.select("h", "toxic").distinct().count()
     if found > max_labelled:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(found)) < max_labelled)
+        rows = rows.where(F.pmod(F.xxhash64("h"), F.lit(found)) < max_labelled)
+    rows = rows.groupBy("h", "toxic").agg(F.first("text").alias("text"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Remembered(_core)
@@ -112,7 +111,7 @@ def fit_toxicity(examples: DataFrame, max_labelled: int = MAX_LABELLED) -> Spars
                 "toxic": batch["toxic"],
             })
 
-    got = rows.mapInPandas(features, "found binary, toxic double").toPandas()
+    got = rows.select("text", "toxic").mapInPandas(features, "found binary, toxic double").toPandas()
     got = got.sort_values(["toxic", "found"])
     return train_ftrl([np.frombuffer(x, dtype="<i4").astype(np.int64) for x in got["found"]], got["toxic"].to_numpy())
 

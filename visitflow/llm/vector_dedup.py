@@ -107,6 +107,7 @@ def link_near_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame
         parts = [(b["vec_id"].to_numpy(), matrix(b["vector"]), b["copies"].to_numpy()) for b in batches if len(b)]
         if parts:
             ids, x, copies = map(np.concatenate, zip(*parts))
+            x /= np.abs(x).max(axis=1, keepdims=True)  # or very large components would overflow
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             yield pd.DataFrame({"ids": [packed(ids)], "vectors": [packed(x)], "copies": [packed(copies)]})
 

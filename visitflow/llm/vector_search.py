@@ -23,6 +23,8 @@ CURVES = 4
 DIMENSIONS, BITS = 8, 7
 WINDOW = 512
 BLOCK = 4_096
+# Blocks of rows that one task compares with a block of queries.
+ROW_BLOCKS = 4
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -123,9 +125,9 @@ def nearest_vectors(rows: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     bounds = near.withColumn("n", F.row_number().over(order)).where(F.col("n") == k).select("query_id", "score")
     chosen = vectors.where(F.col("vec_id") % every == 0)
-    queries = chosen.select(F.col("vec_id").alias("query_id"), "vector").join(bounds, "query_id", "left").repartition(
-        max(1, -(-chosen.count() // BLOCK))
-    )
+    blocks = max(1, -(-chosen.count() // BLOCK))
+    groups = max(1, -(-vectors.count() // (BLOCK * ROW_BLOCKS)))
+    queries = chosen.select(F.col("vec_id").alias("query_id"), "vector").join(bounds, "query_id", "left").repartition(blocks)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,8 +139,8 @@ def nearest_vectors(rows: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
                 yield pd.DataFrame({"ids": [packed(part.iloc[:, 0].to_numpy(dtype=np.int64))], "vectors": [packed(x)], "width": [x.shape[1]], "least": [packed(least)]})
 
     kind = "ids binary, vectors binary, width int, least binary"
-    asked = materialize(queries.select("query_id", "vector", "score").mapInPandas(pack, kind).withColumn("block", F.monotonically_increasing_id()))
-    held = vectors.mapInPandas(pack, kind).drop("least")
+    asked = queries.select("query_id", "vector", "score").mapInPandas(pack, kind).withColumn("block", F.spark_partition_id())
+    held = vectors.repartition(groups).mapInPandas(pack, kind).drop("least").withColumn("part", F.spark_partition_id())
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,9 +148,12 @@ def nearest_vectors(rows: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
                 yield best_matches(unpacked(r.query_ids), unpacked(r.queries, r.width), unpacked(r.ids), unpacked(r.vectors, r.width), k,
                                    np.frombuffer(r.least, dtype=np.float64))
 
-    # every block of queries meets every block of rows once
-    blocks = asked.select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "least")
-    numbers = blocks.agg(F.collect_list("block").alias("all")).first()["all"]
-    meeting = held.withColumn("block", F.explode(F.array(*[F.lit(b) for b in numbers]).cast("array<long>"))).join(blocks, "block")
+    # every block of queries meets every group of rows once, each pair in its own place
+    questions = asked.select(
+        "block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "least",
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"),
+    )
+    rows_for_all = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    meeting = rows_for_all.join(questions.hint("shuffle_hash"), ["block", "part"])
     every_match = meeting.mapInPandas(compare, "query_id long, vec_id long, score double")
     return every_match.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

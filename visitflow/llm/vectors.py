@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``vec_id`` (long) and ``vector`` (array of doubles) of the rows that can
-    be compared: not null, not zero, without null or non-finite components, and
-    of the table's most frequent length (the shorter one of equals)."""
+    be compared: not null, not zero, and without null or non-finite components.
+    Shorter vectors are filled up with zeros to the length of the longest."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     found = rows.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
     )
-    lengths = found.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return found.where(F.size("vector") == (lengths["n"] if lengths else 0))
+    longest = found.agg(F.max(F.size("vector"))).first()[0] or 0
+    missing = F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))
+    return found.withColumn("vector", F.when(F.size("vector") == longest, F.col("vector")).otherwise(F.concat("vector", missing)))
 
 
 def matrix(column: pd.Series) -> np.ndarray:

@@ -5,12 +5,18 @@ before the next one starts, so a run that breaks off loses one stage at most."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitflow.llm import line_dedup, mixing, packing, queries, similar_texts, toxicity
 from visitflow.session import fresh_folder
 
 
+def _whole_row(docs: DataFrame) -> Column:
+    """All columns but the text in one, so that none clashes with a stage's own."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row")
+
+
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
     return toxicity.remove_toxic(docs, queries.toxicity_model(spark, data_dir))
@@ -19,8 +25,8 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete runs of lines that stand in an earlier document, and documents of
     which nothing is left."""
-    kept = line_dedup.remove_repeated_lines(docs)
-    return kept.where("lines_removed = 0 or text <> ''").select(*[f"`{c}`" for c in docs.columns])
+    kept = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", _whole_row(docs)))
+    return kept.where("lines_removed = 0 or text <> ''").select(*["text" if c == "text" else f"_row.`{c}`" for c in docs.columns])
 
 
 def remove_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +36,8 @@ def remove_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out the documents of each source towards its share."""
-    return mixing.repeat_rows(mixing.mix_sources(docs)).select(*[f"`{c}`" for c in docs.columns])
+    mixed = mixing.mix_sources(docs.select("doc_id", "text", "source", _whole_row(docs)))
+    return mixing.repeat_rows(mixed).select(*["text" if c == "text" else f"_row.`{c}`" for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

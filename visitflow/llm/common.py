@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Words that a task remembers between documents; the memory is emptied beyond.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class Remembered(dict):

@@ -38,6 +38,9 @@ WORDS = 5
 FIRST_BAND, LARGE = 4, 128
 # Shared segments of large sets, as a share of the set's size.
 MARGIN = 0.2
+# Signatures that a task packs at once, and those that are compared in one group,
+# about; texts whose sets a task holds at once.
+PACKED, GROUPED, HELD = 1 << 18, 1 << 20, 256
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -106,27 +109,41 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "key": [set_key(s) for s in sets],
-            })
+            found = [(len(s), set_key(s)) for s in map(shingle_set, batch.pop("text"))]
+            yield pd.DataFrame(found, columns=["n_shingles", "key"]).assign(doc_id=batch["doc_id"].astype("Int64"))[["doc_id", "n_shingles", "key"]]
 
     return docs.select("doc_id", "text").mapInPandas(measure, "doc_id long, n_shingles long, key long")
 
 
-def shared_segments(docs: DataFrame) -> DataFrame:
+def shared_segments(docs: DataFrame, shingles: int) -> DataFrame:
     """Distinct sets that may be similar to another: ``key``, size ``n``,
     ``segments``, signatures of which similar sets have one in common at least,
     and ``weight``, how many sets its signatures are shared with in all.
 
-    Signatures are dealt by their value. Tasks send them packed, without the
-    repeats of equal sets; a collision can only add a comparison."""
-    deals = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    Signatures are dealt by their value, into as many groups as the number of
+    ``shingles`` of all distinct sets asks for. Tasks send them packed, without
+    the repeats of equal sets; a collision can only add a comparison."""
+    deals = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-2 * shingles // GROUPED))
+
+    def pack(keys: list[int], sizes: list[int], parts: list[np.ndarray]) -> pd.DataFrame:
+        signatures = np.concatenate(parts)
+        owner = np.repeat(np.arange(len(keys)), [len(p) for p in parts])
+        deal = ((signatures >> np.uint64(32)) % np.uint64(deals)).astype(np.int64)
+        order = np.argsort(deal, kind="stable")
+        begins = np.flatnonzero(np.append(True, np.diff(deal[order]) != 0))
+        rows = []
+        for mine in np.split(order, begins[1:]):
+            used, place = np.unique(owner[mine], return_inverse=True)
+            rows.append((
+                int(deal[mine[0]]), signatures[mine].astype("<u4").tobytes(), place.astype("<u2" if len(used) < 65536 else "<u4").tobytes(),
+                np.array(keys, dtype="<i8")[used].tobytes(), np.array(sizes, dtype="<u4")[used].tobytes(),
+            ))
+        return pd.DataFrame(rows, columns=["deal", "signatures", "places", "keys", "sizes"])
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
+        keys, sizes, parts, held = [], [], [], 0
         for batch in batches:
-            keys, sizes, parts = [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text)
                 if len(shingles) < FIRST_BAND or (key := set_key(shingles)) in seen:
@@ -137,23 +154,12 @@ def shared_segments(docs: DataFrame) -> DataFrame:
                 keys.append(key)
                 sizes.append(len(shingles))
                 parts.append(segment_signatures(shingles))
-            if not keys:
-                continue
-            signatures = np.concatenate(parts)
-            owner = np.repeat(np.arange(len(keys)), [len(p) for p in parts])
-            deal = ((signatures >> np.uint64(32)) % np.uint64(deals)).astype(np.int64)
-            order = np.argsort(deal, kind="stable")
-            ends = np.cumsum(np.bincount(deal, minlength=deals))
-            rows = []
-            for d, end in enumerate(ends):
-                mine = order[ends[d - 1] if d else 0 : end]
-                if len(mine):
-                    used, place = np.unique(owner[mine], return_inverse=True)
-                    rows.append((
-                        d, signatures[mine].astype("<u4").tobytes(), place.astype("<u2" if len(used) < 65536 else "<u4").tobytes(),
-                        np.array(keys, dtype="<i8")[used].tobytes(), np.array(sizes, dtype="<u4")[used].tobytes(),
-                    ))
-            yield pd.DataFrame(rows, columns=["deal", "signatures", "places", "keys", "sizes"])
+                held += len(parts[-1])
+                if held >= PACKED:
+                    yield pack(keys, sizes, parts)
+                    keys, sizes, parts, held = [], [], [], 0
+        if held:
+            yield pack(keys, sizes, parts)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         signatures = np.concatenate([np.frombuffer(x, "<u4") for x in group["signatures"]])
@@ -271,16 +277,19 @@ def group_similar_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
     if percent < 80:
         raise ValueError("the index is built for a similarity of 80 percent or more")
     measured = materialize(document_sets(docs))
-    near = materialize(shared_segments(docs))
+    shingles = measured.select("key", "n_shingles").distinct().agg(F.sum("n_shingles")).first()[0] or 0
+    near = materialize(shared_segments(docs, shingles))
     # one document for each set that may be similar to another
     chosen = measured.join(near.select("key"), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
-            keys = np.array([set_key(s) for s in sets], dtype=np.int64)
-            out = pd.DataFrame({"key": keys, "n": [len(s) for s in sets], "shingles": [s.astype("<u8").tobytes() for s in sets]})
-            yield out[keys == batch["key"].to_numpy()]
+            for at in range(0, len(batch), HELD):
+                part = batch.iloc[at : at + HELD]
+                sets = [shingle_set(t) for t in part["text"]]
+                keys = np.array([set_key(s) for s in sets], dtype=np.int64)
+                out = pd.DataFrame({"key": keys, "n": [len(s) for s in sets], "shingles": [s.astype("<u8").tobytes() for s in sets]})
+                yield out[keys == part["key"].to_numpy()]
 
     texts = docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id").select("key", "text")
     sets = materialize(texts.mapInPandas(fetch, "key long, n long, shingles binary").dropDuplicates(["key"]))

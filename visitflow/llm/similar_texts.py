@@ -253,16 +253,19 @@ def _changes(versions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _pairs_by_changes(versions: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with different leaders that may be similar, at least one
     of them not linked with their center. The first change that two similar
-    sets share is followed by enough others in both."""
-    rows = materialize(versions.select(
-        "center", "key", "n", "leader", "linked", "size", F.posexplode("changes").alias("_at", "change")
-    ).withColumn("left", F.col("size") - F.col("_at")).drop("_at"))
-    other = rows.select("center", "change", *[F.col(c).alias(f"_{c}") for c in ("key", "n", "size", "left", "leader")])
+    sets share is followed by enough others in both. Where both share the change
+    before as well, they have met there already."""
+    each = F.transform("changes", lambda c, i: F.struct(c.alias("change"), (F.col("size") - i).alias("left"), F.get("changes", i - 1).alias("before")))
+    rows = materialize(versions.select("center", "key", "n", "leader", "linked", "size", F.explode(each).alias("_c")).select(
+        "center", "key", "n", "leader", "linked", "size", "_c.*"
+    ))
+    other = rows.select("center", "change", *[F.col(c).alias(f"_{c}") for c in ("key", "n", "size", "left", "leader", "before")])
+    first = F.coalesce(F.col("before") != F.col("_before"), F.lit(True))
     enough = 2 * (100 + percent) * F.least("left", "_left") >= (
         (100 + percent) * (F.col("size") + F.col("_size")) - (100 - percent) * (F.col("n") + F.col("_n"))
     )
     return rows.where("not linked").join(other, ["center", "change"]).where(
-        (F.col("leader") != F.col("_leader")) & _sizes_fit("n", "_n", percent) & enough
+        (F.col("leader") != F.col("_leader")) & _sizes_fit("n", "_n", percent) & enough & first
     ).select(F.least("key", "_key").alias("a"), F.greatest("key", "_key").alias("b")).distinct()
 
 

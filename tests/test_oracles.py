@@ -3,7 +3,8 @@
 import pytest
 
 from visitflow import jobs
-from visitflow.operators import attribution, cleaning, merge, profiling, rejects, reports
+from visitflow.operators import attribution, cleaning, conversions, merge, profiling, rejects, reports
+from visitflow.plans import retention
 
 from table_checks import assert_same_rows, data_dir, duck
 
@@ -33,6 +34,10 @@ CASES = {
     "hit_flag_snapshot": (jobs.hit_flag_snapshot_job, jobs.HIT_FLAG_SNAPSHOT_SQL),
     "attribute_conversions": (jobs.attribute_conversions_job, attribution.ATTRIBUTE_CONVERSIONS_SQL),
     "rejected_sessions": (jobs.rejected_sessions_job, rejects.REJECTED_SESSIONS_SQL),
+    "landing_page_report": (jobs.landing_page_report_job, conversions.LANDING_PAGE_REPORT_SQL),
+    "actions_before_conversion": (jobs.actions_before_conversion_job, conversions.ACTIONS_BEFORE_CONVERSION_SQL),
+    "segment_conversion": (jobs.segment_conversion_job, conversions.SEGMENT_CONVERSION_SQL),
+    "expire_visitors": (jobs.expire_visitors_job, retention.EXPIRED_VISITORS_SQL),
     "session_flag_snapshot": (jobs.session_flag_snapshot_job, jobs.SESSION_FLAG_SNAPSHOT_SQL),
 }
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from visitflow.functions.storage import coarse_storage_types
-from visitflow.operators import monitoring, profiling, reach, reports
+from visitflow.operators import conversions, monitoring, profiling, reach, reports
 from visitflow.operators.attribution import LOOKBACK_DAYS, attribute_conversions
 from visitflow.operators.cleaning import clean_hits, clean_sessions, device_os_lookup
 from visitflow.operators.keys import smallest_keys
@@ -28,7 +28,7 @@ from visitflow.operators.merge import (
 )
 from visitflow.operators.rejects import rejected_sessions
 from visitflow.operators.sizing import materialize, materialize_counted
-from visitflow.plans import campaign_reports, loads
+from visitflow.plans import campaign_reports, loads, rebuild, retention
 from visitflow.schemas import (
     DEFAULT_REPORT_DATE,
     HIT_DROP_PATTERN,
@@ -295,6 +295,27 @@ def history_and_increment_load_job(spark, data_dir):
     return wh.read(loads.SESSIONS)
 
 
+def rebuild_differences_job(spark, data_dir):
+    """Curated sessions that differ between the loaded tables (the history build
+    and one merge of all drops) and a rebuild over all raw records."""
+    wh = new_warehouse(spark)
+    exported = raw_sessions(spark, data_dir)
+    loads.initial_load(wh, raw_hits(spark, data_dir), exported, version=0)
+    merged = loads.incremental_load(wh, hit_drops(spark, data_dir), session_drops(spark, data_dir), version=1)
+    # the merge has appended the hits of the drop files to the raw table
+    rebuilt = rebuild.rebuilt_sessions(wh.read_raw(loads.RAW_HIT_TABLE), exported, merged.session_rows)
+    return rebuild.row_differences(wh.read(loads.SESSIONS), rebuilt)
+
+
+def expire_visitors_job(spark, data_dir, seen_since=retention.SEEN_SINCE):
+    """Delete visitors not seen since a date from all four tables; one row per
+    deleted visitor with the numbers of deleted rows."""
+    return retention.expire_visitors(
+        new_warehouse(spark), raw_sessions(spark, data_dir), curated_sessions(spark, data_dir),
+        raw_hits(spark, data_dir), curated_hits(spark, data_dir), seen_since,
+    )
+
+
 def backfill_from_drops_job(spark, data_dir):
     """Curated sessions rebuilt from the drop archive, day by day from empty."""
     wh = new_warehouse(spark)
@@ -440,6 +461,21 @@ def attribute_conversions_job(spark, data_dir, lookback_days=LOOKBACK_DAYS):
     return attribute_conversions(analysis_frame_job(spark, data_dir), curated_sessions(spark, data_dir), lookback_days)
 
 
+def landing_page_report_job(spark, data_dir):
+    """Per landing page: sessions, conversions and bounces of the raw hits."""
+    return conversions.landing_page_report(raw_hits(spark, data_dir))
+
+
+def actions_before_conversion_job(spark, data_dir):
+    """Per on-site action: sessions that took it, and those that converted later."""
+    return conversions.actions_before_conversion(raw_hits(spark, data_dir))
+
+
+def segment_conversion_job(spark, data_dir):
+    """Per value of each visit attribute: sessions and conversion rate."""
+    return conversions.segment_conversion(analysis_frame_job(spark, data_dir))
+
+
 def visitor_reach_job(spark, data_dir):
     """Distinct visitors of the day, week and month that end with each date,
     from summaries that are stored once per day."""

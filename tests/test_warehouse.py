@@ -1,4 +1,4 @@
-"""The versioned warehouse: atomic publishes, raw generations and segments.
+"""The versioned warehouse: tables published together, raw tables appended to in batches.
 
 Every row here is made up for the tests.
 """
@@ -48,11 +48,11 @@ def test_raw_segments_append_once_and_replace_starts_over(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     a = spark.createDataFrame([(1, "x"), (2, None)], "k bigint, v string")
     b = spark.createDataFrame([(3, "y")], "k bigint, v string")
-    wh.replace_raw("raw", a, 0)
+    wh.replace_raw("raw", a)
     assert wh.append_raw("raw", b, "s1") is not None
     assert wh.append_raw("raw", b, "s1") is None
     assert sorted(r.k for r in wh.read_raw("raw").collect()) == [1, 2, 3]
-    wh.replace_raw("raw", b, 1)
+    wh.replace_raw("raw", b)
     assert [r.k for r in wh.read_raw("raw").collect()] == [3]
 
 

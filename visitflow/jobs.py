@@ -170,7 +170,7 @@ def append_raw_hits_job(spark, data_dir):
 def raw_history_load_job(spark, data_dir):
     """The raw hit table replaced by the history export, in coarse storage types."""
     wh = new_warehouse(spark)
-    wh.replace_raw(loads.RAW_HIT_TABLE, coarse_storage_types(raw_hits(spark, data_dir)), 0)
+    wh.replace_raw(loads.RAW_HIT_TABLE, coarse_storage_types(raw_hits(spark, data_dir)))
     return wh.read_raw(loads.RAW_HIT_TABLE)
 
 
@@ -182,14 +182,12 @@ SESSION_FLAG_SNAPSHOT_SQL = "SELECT session_id, organic_traff FROM curated_sessi
 
 def hit_flag_snapshot_job(spark, data_dir):
     """Stored conversion flags, persisted before a merge."""
-    wh = new_warehouse(spark)
-    return wh.snapshot("hit_flags", curated_hits(spark, data_dir).select(KEY, HIT_FLAG))
+    return materialize(curated_hits(spark, data_dir).select(KEY, HIT_FLAG))
 
 
 def session_flag_snapshot_job(spark, data_dir):
     """Stored organic flags, persisted before a merge."""
-    wh = new_warehouse(spark)
-    return wh.snapshot("session_flags", curated_sessions(spark, data_dir).select(KEY, SESSION_FLAG))
+    return materialize(curated_sessions(spark, data_dir).select(KEY, SESSION_FLAG))
 
 
 def _hit_batch(spark, data_dir):

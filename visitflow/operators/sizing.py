@@ -25,20 +25,20 @@ class Materialized:
 
 
 def materialize_counted(df: DataFrame) -> Materialized:
-    """Write ``df`` as Parquet under the session's shared checkpoint folder
-    and read it back with its row count (counted from the written files, not
-    recomputed). Cuts the lineage so later steps neither recompute it nor
-    depend on lost executors."""
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    written = spark.read.parquet(path)
+    """As :func:`materialize`, with the row count (counted from the written
+    files, not recomputed)."""
+    written = materialize(df)
     return Materialized(written, written.count())
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived table to the shared folder and read it back."""
-    return materialize_counted(df).df
+    """Write ``df`` as Parquet under the session's shared checkpoint folder
+    and read it back. Cuts the lineage so later steps neither recompute it nor
+    depend on lost executors, and fixes the rows even if their source changes."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:

@@ -22,7 +22,7 @@ from visitflow.operators.merge import (
     sessions_with_hit,
     upsert_with_actions,
 )
-from visitflow.operators.sizing import materialize_counted
+from visitflow.operators.sizing import materialize, materialize_counted
 from visitflow.schemas import (
     CURATED_HITS,
     CURATED_SESSIONS,
@@ -93,8 +93,8 @@ def initial_load(wh: Warehouse, raw_hits: DataFrame, raw_sessions: DataFrame, ve
     curated hit. Keys are checked on the written tables before both are
     published. Returns the published curated sessions.
     """
-    wh.replace_raw(RAW_HIT_TABLE, raw_hits, version)
-    wh.replace_raw(RAW_SESSION_TABLE, raw_sessions, version)
+    wh.replace_raw(RAW_HIT_TABLE, raw_hits)
+    wh.replace_raw(RAW_SESSION_TABLE, raw_sessions)
     hits = clean_hits(wh.read_raw(RAW_HIT_TABLE))
     sessions = clean_sessions(wh.read_raw(RAW_SESSION_TABLE))
     wh.publish(
@@ -133,17 +133,18 @@ def prepare_increment(wh: Warehouse, hit_files: DataFrame, session_files: DataFr
     tables, clean the batch, carry stored flags, and define both merges."""
     stored_hits = wh.read(HITS)
     stored_sessions = wh.read(SESSIONS)
-    hit_flags = wh.snapshot("hit_flags", stored_hits.select(KEY, HIT_FLAG))
-    session_flags = wh.snapshot("session_flags", stored_sessions.select(KEY, SESSION_FLAG))
-    session_rows, n_session_rows = wh.snapshot_counted("session_rows", ingest_session_drops(session_files))
+    hit_flags = materialize(stored_hits.select(KEY, HIT_FLAG))
+    session_flags = materialize(stored_sessions.select(KEY, SESSION_FLAG))
+    arrived = materialize_counted(ingest_session_drops(session_files))
+    session_rows, n_session_rows = arrived.df, arrived.rows
     if segment is not None:
         # The appended raw segment doubles as the batch's persisted hit rows.
         wh.append_raw(RAW_HIT_TABLE, ingest_hit_drops(hit_files), segment)
         hit_rows = wh.spark.read.parquet(wh.raw_path(RAW_HIT_TABLE, segment))
-        n_hit_rows = hit_rows.count()
         wh.append_raw(RAW_SESSION_TABLE, session_rows.select(*names(RAW_SESSIONS)), segment)
     else:
-        hit_rows, n_hit_rows = wh.snapshot_counted("hit_rows", ingest_hit_drops(hit_files))
+        hit_rows = materialize(ingest_hit_drops(hit_files))
+    n_hit_rows = hit_rows.count()
     # Cleaning never adds rows, so the ingested counts bound the batch sizes.
     hit_batch = materialize_counted(
         carry_flag(clean_hits(hit_rows), hit_flags, HIT_FLAG, batch_rows=n_hit_rows)
@@ -204,10 +205,8 @@ def merge_drop_days(wh: Warehouse, hit_files: DataFrame, session_files: DataFram
     """
     stored_hits = wh.read(HITS, base_version)
     stored_sessions = wh.read(SESSIONS, base_version)
-    hit_rows = wh.snapshot("hit_rows", ingest_hit_drops(with_batch_day(hit_files), keep=[BATCH_DAY]))
-    session_rows = wh.snapshot(
-        "session_rows", ingest_session_drops(with_batch_day(session_files), keep=[BATCH_DAY])
-    )
+    hit_rows = materialize(ingest_hit_drops(with_batch_day(hit_files), keep=[BATCH_DAY]))
+    session_rows = materialize(ingest_session_drops(with_batch_day(session_files), keep=[BATCH_DAY]))
     if raw_files is not None:
         raw_hit_files, raw_session_files, segment = raw_files
         if raw_hit_files is hit_files and raw_session_files is session_files:

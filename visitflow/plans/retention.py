@@ -89,8 +89,8 @@ def expire_visitors(wh: Warehouse, raw_sessions: DataFrame, sessions: DataFrame,
     date, and return the report of what was deleted. Both curated tables become
     visible together, after the raw ones."""
     expired = expired_visitors(seen_since, raw_sessions, sessions)
-    wh.replace_raw(RAW_SESSION_TABLE, expired.without_visitors(raw_sessions), version)
-    wh.replace_raw(RAW_HIT_TABLE, expired.without_sessions(raw_hits), version)
+    wh.replace_raw(RAW_SESSION_TABLE, expired.without_visitors(raw_sessions))
+    wh.replace_raw(RAW_HIT_TABLE, expired.without_sessions(raw_hits))
     wh.publish({HITS: expired.without_sessions(hits), SESSIONS: expired.without_visitors(sessions)}, version)
     return expired.report(raw_hits, hits)
 

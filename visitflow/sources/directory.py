@@ -51,7 +51,7 @@ def directory_load(spark: SparkSession, folder: str, wh: Warehouse, version: int
             keyed[KEYED[stem]] = (path, name)
             continue
         table = f"table_{stem}"
-        wh.replace_raw(table, _reader(spark, path), version)
+        wh.replace_raw(table, _reader(spark, path))
         loaded.append((table, name, False, wh.read_raw(table).count()))
     if keyed:
         if set(keyed) != {HITS, SESSIONS}:

@@ -1,201 +1,142 @@
-"""Warehouse tables on plain Parquet folders.
-
-Parquet files cannot be updated in place, and overwriting a folder that is
-being read destroys it. So every write goes to a fresh folder and becomes
-visible only through the catalog: a folder of small JSON files, one per
-publish, each listing every table written by that publish. A merge of the
-curated hits and sessions therefore appears all at once or not at all, and a
-failed or repeated run leaves earlier versions readable.
-
-Curated tables are read at their latest published version. Raw tables are a
-generation (replaced as a whole) made of segments (appended batches); a
-segment name is published once, so re-appending the same named batch after a
-restart adds nothing.
+"""Published tables: Parquet folders written by Spark, and a small list that
+says which folders make up each table.
+
+Every write goes to a new folder, as one that is being read must not be
+overwritten. It becomes visible with one file of the list, which names all tables
+that are published together: they appear at once or not at all, and a failed or
+repeated run leaves what was there readable.
+
+A table is a set of labelled folders. Curated tables are read at one label, a
+version number; raw tables are read whole, and each appended batch has a label of
+its own, so a batch that is repeated after a restart adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from visitflow.operators.merge import as_of
+from visitflow.schemas import KEY
 
+# Label of the rows that a raw table starts with; publishing it again starts over.
+HISTORY = "history"
 # In place of a day: the rows that nothing has replaced.
 CURRENT = "current"
 
-CATALOG_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("segment", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("published_at", T.TimestampType()),
-    T.StructField("buckets", T.IntegerType()),
-    T.StructField("table_schema", T.StringType()),
-])
+PLACES = "number bigint, name string, label string, path string, day string"
+
 
+class Place(NamedTuple):
+    """One published folder; without a path, the label is withdrawn. With a day,
+    the folder holds row versions, to be read as of that day."""
 
-class CatalogEntry(NamedTuple):
+    number: int
     name: str
-    kind: str
-    version: int
-    segment: str
-    path: str
-    published_at: dt.datetime
-    buckets: int | None
-    table_schema: str | None
+    label: str
+    path: str | None
+    day: str | None = None
 
 
 class Warehouse:
-    """Curated and raw tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, bucket_key: str = "session_id"):
-        """``buckets``: write published tables that have ``bucket_key`` as that
-        many hash buckets of it, so joins and merges on the key with another
-        table bucketed alike (or a batch shuffled to match) leave the stored
-        table where it is."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.bucket_key = bucket_key
-        self._entries: list | None = None
-
-    # -- catalog ------------------------------------------------------------
-    @property
-    def catalog_path(self) -> str:
-        return f"{self.root}/_catalog"
-
-    def entries(self, refresh: bool = False) -> list:
-        """Published catalog rows (small metadata), oldest first. Read once
-        and then kept up to date by this object's own publishes; pass
-        ``refresh`` to see publishes made elsewhere."""
-        if self._entries is None or refresh:
+    """Curated and raw tables under one root folder.
+
+    ``buckets``: publish tables that have the column ``bucket_key`` as that many
+    hash buckets of it. Spark's catalog keeps the layout, so merges and joins on the
+    key leave the stored table where it is. A session whose catalog does not know a
+    table reads the same rows from its folder."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, bucket_key: str = KEY):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.buckets, self.bucket_key = buckets, bucket_key
+        self._published: list[Place] | None = None
+
+    # -- the list of published folders ------------------------------------------
+    def places(self, name: str) -> dict[str, Place]:
+        """The published folders of a table by label, in order of publishing."""
+        if self._published is None:
             try:
-                cat = self.spark.read.schema(CATALOG_SCHEMA).json(self.catalog_path)
-                self._entries = [tuple(r) for r in cat.orderBy("published_at", "version").collect()]
+                rows = self.spark.read.schema(PLACES).json(f"{self.root}/_published").orderBy("number").collect()
             except AnalysisException:
-                self._entries = []
-        return [CatalogEntry(*e) for e in self._entries]
-
-    def _publish_entries(self, rows: list[tuple], buckets: Mapping[str, int] | None = None,
-                         schemas: Mapping[str, str] | None = None) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        data = [(n, k, int(v), s, p, now, (buckets or {}).get(n, 0), (schemas or {}).get(n))
-                for n, k, v, s, p in rows]
-        self.spark.createDataFrame(data, CATALOG_SCHEMA).coalesce(1).write.mode("append").json(self.catalog_path)
-        self.entries()
-        self._entries.extend(data)
+                rows = []
+            self._published = [Place(*r) for r in rows]
+        found: dict[str, Place] = {}
+        for place in self._published:
+            if place.name == name:
+                if place.label == HISTORY:
+                    found.clear()
+                found[place.label] = place
+        return {label: p for label, p in found.items() if p.path}
+
+    def _publish(self, entries: Iterable[tuple]) -> None:
+        self.places("")
+        number = len(self._published)
+        new = [Place(number, *e) for e in entries]
+        self.spark.createDataFrame(new, PLACES).coalesce(1).write.mode("append").json(f"{self.root}/_published")
+        self._published += new
+
+    # -- folders ------------------------------------------------------------
+    def _write(self, name: str, df: DataFrame, bucketed: bool = False) -> str:
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        if bucketed and self.buckets and self.bucket_key in df.columns:
+            # one task per bucket, or every task would write a file for each
+            clustered = df.repartition(self.buckets, self.bucket_key).write.bucketBy(self.buckets, self.bucket_key)
+            clustered.sortBy(self.bucket_key).format("parquet").option("path", path).saveAsTable(_catalog_name(path))
+        else:
+            df.write.parquet(path)
+        return path
 
-    def _fresh(self, name: str, tag: str) -> str:
-        return f"{self.root}/{name}/{tag}-{uuid.uuid4().hex[:12]}"
+    def _open(self, path: str) -> DataFrame:
+        table = _catalog_name(path)
+        return self.spark.table(table) if self.spark.catalog.tableExists(table) else self.spark.read.parquet(path)
 
     # -- curated tables -----------------------------------------------------
-    # -- bucketed tables -----------------------------------------------------
-    def _write_table(self, name: str, df: DataFrame, path: str, bucketed: bool = True) -> int:
-        """Write a table; bucketed by the key when configured and possible.
-        Returns the bucket count (0 for a plain write)."""
-        if not bucketed or not self.buckets or self.bucket_key not in df.columns:
-            df.write.parquet(path)
-            return 0
-        # Bucketed files are only written through a catalog table; this one is
-        # external and dropped right away (its files stay).
-        tmp = f"visitflow_write_{uuid.uuid4().hex}"
-        # one task per bucket, or every task would write a file for each
-        clustered = df.repartition(self.buckets, self.bucket_key)
-        (clustered.write.bucketBy(self.buckets, self.bucket_key).sortBy(self.bucket_key)
-         .option("path", path).format("parquet").saveAsTable(tmp))
-        self.spark.sql(f"DROP TABLE IF EXISTS {tmp}")
-        return self.buckets
-
-    def _open(self, path: str, buckets: int | None, schema_json: str | None = None) -> DataFrame:
-        """Read a table folder; a bucketed one is registered in the session
-        catalog with its bucket layout so the planner can use it."""
-        if not buckets:
-            return self.spark.read.parquet(path)
-        name = f"visitflow_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
-        if not self.spark.catalog.tableExists(name):
-            schema = T.StructType.fromJson(json.loads(schema_json))
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            key = self.bucket_key
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {int(buckets)} BUCKETS "
-                f"LOCATION '{path}'"
-            )
-        return self.spark.table(name)
-
-    def current(self, name: str) -> tuple[int, str] | None:
-        """(version, path) of the latest live version of a table."""
-        live = self.versions(name)
-        if not live:
-            return None
-        v = max(live)
-        return v, live[v]
-
     def versions(self, name: str) -> dict[int, str]:
-        """Live versions of a table; a later entry for the same version wins
-        and a retired version is gone."""
-        return {v: e.path for v, e in self._live(name).items()}
-
-    def _live(self, name: str) -> dict:
-        out: dict = {}
-        for e in self.entries():
-            if e.name == name and e.kind == "table":
-                out[e.version] = e
-            elif e.name == name and e.kind == "retired":
-                out.pop(e.version, None)
-        return out
-
-    def retire(self, name: str, versions: list[int]) -> None:
-        """Mark versions of a table as superseded (their folders stay)."""
-        if versions:
-            self._publish_entries([(name, "retired", v, "", "") for v in versions])
+        """Versions of a table that can be read, with their folders."""
+        return {int(label): p.path for label, p in self.places(name).items()}
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        live = self._live(name)
-        if not live:
-            raise LookupError(f"table {name!r} has no published version in {self.root}")
-        e = live[max(live) if version is None else version]
-        table = self._open(e.path, e.buckets, e.table_schema)
-        if not e.segment:
+        """A table at ``version``, or at its latest one."""
+        place = self._place(name, version)
+        table = self._open(place.path)
+        if place.day is None:
             return table
-        return as_of(table, None if e.segment == CURRENT else dt.date.fromisoformat(e.segment))
+        return as_of(table, None if place.day == CURRENT else dt.date.fromisoformat(place.day))
+
+    def read_versions(self, name: str) -> DataFrame:
+        """All row versions behind the latest version of a table."""
+        return self._open(self._place(name).path)
+
+    def _place(self, name: str, version: int | None = None) -> Place:
+        places = self.places(name)
+        if not places:
+            raise LookupError(f"table {name!r} has no published version in {self.root}")
+        return places[str(max(map(int, places)) if version is None else version)]
 
     def publish(self, tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
                 version: int, validate: Callable[[dict[str, DataFrame]], None] | None = None,
                 bucketed: bool = True) -> dict[str, str]:
-        """Write each table, in the given order, to a fresh folder; then make
-        all of them visible at ``version`` with a single catalog entry file.
-
-        A table may be given as a function of the tables already written (read
-        back from their folders), so a later table can depend on an earlier one
-        without recomputing it. ``validate`` sees every written table and may
-        raise; then nothing is published. ``bucketed=False`` writes plain
-        folders even when the warehouse buckets tables.
-        """
+        """Write each table, in the given order, then make all of them visible at
+        ``version`` together.
+
+        A table may be given as a function of the tables already written, so that
+        it need not compute them again. ``validate`` sees every written table and
+        may raise; then nothing is published."""
         paths: dict[str, str] = {}
-        buckets: dict[str, int] = {}
-        schemas: dict[str, str] = {}
         written: dict[str, DataFrame] = {}
         for name, table in tables.items():
-            df = table(dict(written)) if callable(table) else table
-            path = self._fresh(name, f"v{version:012d}")
-            buckets[name] = self._write_table(name, df, path, bucketed)
-            schemas[name] = df.schema.json()
-            paths[name] = path
-            written[name] = self._open(path, buckets[name], schemas[name])
+            paths[name] = self._write(name, table(dict(written)) if callable(table) else table, bucketed)
+            written[name] = self._open(paths[name])
         if validate is not None:
             validate(written)
-        self._publish_entries([(n, "table", version, "", p) for n, p in paths.items()], buckets, schemas)
+        self.register(paths, version)
         return paths
 
     def publish_versions(self, tables: Mapping[str, DataFrame], moments: Mapping[int, dt.date | None],
@@ -203,93 +144,59 @@ class Warehouse:
         """Write tables of row versions (see ``merge.row_versions``) once, and
         publish them as they were at each of ``moments``: table versions with
         the day whose batch they follow, or None for the current rows."""
-        paths = {name: self._fresh(name, "rows") for name in tables}
-        buckets = {name: self._write_table(name, df, paths[name]) for name, df in tables.items()}
-        schemas = {name: df.schema.json() for name, df in tables.items()}
+        paths = {name: self._write(name, df, bucketed=True) for name, df in tables.items()}
         if validate is not None:
-            validate({n: as_of(self._open(p, buckets[n], schemas[n])) for n, p in paths.items()})
-        rows = [(n, "table", v, str(day or CURRENT), p) for v, day in moments.items() for n, p in paths.items()]
-        self._publish_entries(rows, buckets, schemas)
+            validate({name: as_of(self._open(path)) for name, path in paths.items()})
+        self._publish([(n, str(v), p, str(day or CURRENT)) for v, day in moments.items() for n, p in paths.items()])
         return paths
 
-    def read_versions(self, name: str) -> DataFrame:
-        """All row versions behind the latest version of a table."""
-        live = self._live(name)
-        e = live[max(live)]
-        return self._open(e.path, e.buckets, e.table_schema)
-
     def register(self, tables: Mapping[str, str], version: int) -> None:
-        """Publish existing Parquet folders or files as table versions without
-        copying them (for example, the stored tables a merge starts from)."""
-        self._publish_entries([(n, "table", version, "", p) for n, p in tables.items()])
-
-    # -- snapshots ----------------------------------------------------------
-    def snapshot(self, name: str, df: DataFrame) -> DataFrame:
-        """Persist ``df`` to a fresh folder and read it back, so later steps see
-        exactly these rows even if the source table changes."""
-        path = self._fresh(f"_snapshots/{name}", "s")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def snapshot_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
-        """As :meth:`snapshot`, also returning the row count of the written
-        rows."""
-        written = self.snapshot(name, df)
-        return written, written.count()
+        """Publish existing Parquet folders or files as they are."""
+        self._publish([(name, str(version), path, None) for name, path in tables.items()])
 
-    # -- raw tables ---------------------------------------------------------
-    def _raw_segments(self, name: str) -> tuple[int, dict[str, str]] | None:
-        gen, segs = None, {}
-        for e in self.entries():
-            if e.name != name or e.kind != "raw":
-                continue
-            if gen is None or e.version > gen:
-                gen, segs = e.version, {}
-            if e.version == gen:
-                segs[e.segment] = e.path
-        return None if gen is None else (gen, segs)
-
-    def replace_raw(self, name: str, df: DataFrame, generation: int) -> str:
-        """Start a new generation of a raw table holding exactly ``df``."""
-        path = self._fresh(name, f"g{generation:012d}-history")
-        df.write.parquet(path)
-        self._publish_entries([(name, "raw", generation, "history", path)])
-        return path
+    def retire(self, name: str, versions: Iterable[int]) -> None:
+        """Withdraw versions of a table; their folders stay."""
+        gone = [(name, str(v), None, None) for v in versions]
+        if gone:
+            self._publish(gone)
 
-    def register_raw(self, name: str, path: str, generation: int = 0) -> None:
-        """Start a generation of a raw table with existing Parquet files, which
-        stay where they are."""
-        self._publish_entries([(name, "raw", generation, "history", path)])
-
-    def append_raw(self, name: str, df: DataFrame, segment: str) -> str | None:
-        """Append ``df`` as a new named segment of the current generation,
-        without touching existing segments. Returns None when the segment was
-        already appended (a repeated batch). Columns are cast to the table's
-        existing types by name."""
-        state = self._raw_segments(name)
-        if state is not None and segment in state[1]:
+    # -- raw tables ---------------------------------------------------------
+    def replace_raw(self, name: str, df: DataFrame) -> None:
+        """Let a raw table hold exactly ``df``."""
+        self.register_raw(name, self._write(name, df))
+
+    def register_raw(self, name: str, path: str) -> None:
+        """Let a raw table hold existing Parquet files, which stay where they are."""
+        self._publish([(name, HISTORY, path, None)])
+
+    def append_raw(self, name: str, df: DataFrame, batch: str) -> str | None:
+        """Append ``df`` as a named batch, cast to the table's types by name, and
+        return its folder; None if the batch is there already."""
+        places = self.places(name)
+        if batch in places:
             return None
-        gen = 0 if state is None else state[0]
-        if state is not None and state[1]:
-            existing = self.spark.read.parquet(*state[1].values()).schema
-            have = set(df.columns)
+        if places:
+            first = next(iter(places.values())).path
             df = df.select(*[
-                (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in existing.fields
+                (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in self.spark.read.parquet(first).schema
             ])
-        path = self._fresh(name, f"g{gen:012d}-{segment}")
-        df.write.parquet(path)
-        self._publish_entries([(name, "raw", gen, segment, path)])
+        path = self._write(name, df)
+        self._publish([(name, batch, path, None)])
         return path
 
-    def raw_path(self, name: str, segment: str) -> str:
-        state = self._raw_segments(name)
-        if state is None or segment not in state[1]:
-            raise LookupError(f"raw table {name!r} has no segment {segment!r}")
-        return state[1][segment]
+    def raw_path(self, name: str, batch: str) -> str:
+        """The folder of one batch of a raw table."""
+        return self.places(name)[batch].path
 
     def read_raw(self, name: str) -> DataFrame:
-        state = self._raw_segments(name)
-        if state is None or not state[1]:
+        """All rows of a raw table."""
+        paths = [p.path for p in self.places(name).values()]
+        if not paths:
             raise LookupError(f"raw table {name!r} has no data in {self.root}")
-        return self.spark.read.parquet(*state[1].values())
+        return self.spark.read.parquet(*paths)
+
+
+def _catalog_name(path: str) -> str:
+    """Name of a bucketed folder in Spark's catalog."""
+    return f"visitflow_{hashlib.sha1(path.encode()).hexdigest()}"

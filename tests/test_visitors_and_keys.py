@@ -66,6 +66,17 @@ def test_smallest_keys_match_brute_force(spark, monkeypatch):
     assert keys.smallest_keys(spark.createDataFrame([], "a int, b int")) == [["a"], ["b"]]
 
 
+def test_only_rows_that_share_values_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(keys, "FIRST_ROWS", 10)
+    sizes = []
+    compare = keys._agreements
+    monkeypatch.setattr(keys, "_agreements", lambda rows, guesses: (sizes.append(rows.count()), compare(rows, guesses))[1])
+    # x repeats in one pair of rows, which differ in where the null stands; one row is there twice
+    rows = [(i, "a", "b") for i in range(3000)] + [(7000, None, "b"), (7000, "b", None), (5, "a", "b")]
+    assert keys.smallest_keys(spark.createDataFrame(rows, "x int, y string, z string")) == [["x", "y"], ["x", "z"]]
+    assert max(sizes) <= 10
+
+
 def test_sessions_by_another_key(spark):
     d = data_dir("sf0.001")
     raw = jobs.raw_sessions(spark, d)
